@@ -41,7 +41,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage visible to all executors"
             )
         configured = tempfile.mkdtemp(prefix="fieldsurvey-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -148,3 +147,38 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
         for e in sorted(entries):
             h.update(e.encode())
     return h.hexdigest()[:16]
+
+
+# ---------------------------------------------------------------------------
+# Python code on executors
+# ---------------------------------------------------------------------------
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    Jobs that run Python on executors (``mapInPandas``) call this first.  The
+    package is zipped once per application and added with ``addPyFile``, as
+    ``--py-files`` would; a cluster that installs the package already loses
+    nothing but one small upload.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="fieldsurvey-lib-")
+    archive = os.path.join(folder, "fieldsurvey.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("fieldsurvey", os.path.relpath(full, root)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
