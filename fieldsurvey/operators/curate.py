@@ -285,3 +285,36 @@ class CuratedTables:
 
     def all(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in schemas.CURATED_TABLES}
+
+
+NORMALIZED_TABLES = [
+    "normalize_survey", "normalize_crew", "normalize_envmeas", "normalize_collection", "normalize_filter",
+]
+JOINED_TABLES = [name for name in schemas.CURATED_TABLES if name not in NORMALIZED_TABLES]
+
+
+def from_normalized(tables: Mapping[str, DataFrame]) -> CuratedTables:
+    """Curated tables built on already normalised layers (such as written copies).
+
+    The joins only use visit columns that the written visit table keeps, so
+    the 44-column table stands in for the wider one.
+    """
+    curated = CuratedTables({}, strict=True)
+    for name in NORMALIZED_TABLES:
+        curated.__dict__[name] = tables[name]
+    curated.__dict__["survey_full"] = tables["normalize_survey"]
+    return curated
+
+
+def time_check(layers: Mapping[str, DataFrame]) -> DataFrame:
+    """One row with the number of unparseable visit and filter times.
+
+    Reads only the two time columns, so it is a cheap scan to run before
+    anything is written.
+    """
+    bad = []
+    for name, column in (("survey", "survey_datetime"), ("filter", "filter_datetime")):
+        raw = layers[name].select(F.nullif(F.col(column), F.lit("")).alias("t"))
+        parsed = X.parse_timestamp("t", strict=False)
+        bad.append(raw.agg(F.count_if(F.col("t").isNotNull() & parsed.isNull()).alias(f"bad_{column}")))
+    return bad[0].crossJoin(bad[1])

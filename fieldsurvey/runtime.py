@@ -182,3 +182,9 @@ def ship_library(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("fieldsurvey", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly inside a folder."""
+    fs, p = _fs_path(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p)]
