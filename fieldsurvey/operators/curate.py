@@ -33,18 +33,25 @@ def current_versions(df: DataFrame, layer: Layer) -> DataFrame:
     """Blanks to null, then one row per GlobalID: the one edited last.
 
     Exact repeats collapse; versions tied on edit time are broken by
-    ``objectid`` and then by a hash of the remaining columns, so the pick is
-    stable from run to run.
-    ``row_number() = 1`` lets Spark cut each key's rows before the shuffle.
+    ``objectid`` (highest first) and then by the remaining columns in layer
+    order (smallest first, nulls last), so the pick is the same in every run
+    and on any partitioning.  Later sort keys are only compared on ties, so
+    they cost nothing on distinct edit times.
     """
     df = X.blank_to_null(df)
+    return df.withColumn("_rn", F.row_number().over(version_order(df, layer))).where(
+        F.col("_rn") == 1
+    ).drop("_rn")
+
+
+def version_order(df: DataFrame, layer: Layer) -> Window:
+    """Window over one GlobalID, latest version first (see :func:`current_versions`)."""
     order = [F.col(layer.edit_col).desc_nulls_last()]
     if "objectid" in df.columns:
         order.append(F.col("objectid").desc_nulls_last())
-    rest = [c for c in df.columns if c not in (layer.key, layer.edit_col, "objectid")]
-    order.append(F.xxhash64(*[F.col(c) for c in rest]).asc())
-    w = Window.partitionBy(layer.key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    rest = [c for c in layer.columns if c not in (layer.key, layer.edit_col) and c in df.columns]
+    order += [F.col(c).asc_nulls_last() for c in rest]
+    return Window.partitionBy(layer.key).orderBy(*order)
 
 
 def drop_all_blank(df: DataFrame, cols: Iterable[str]) -> DataFrame:

@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsurvey import schemas
 from fieldsurvey.operators import cohorts, counts, coverage, distributions, taxa
-from fieldsurvey.operators.curate import CuratedTables
+from fieldsurvey.operators.curate import CuratedTables, version_order
 from fieldsurvey.sources.tables import read_layers, read_site_registry, read_table
 
 
@@ -78,23 +78,16 @@ def clean_subcore_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_visit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current version of each visit and the number of distinct versions it had.
 
-    One window over each visit id both picks the last edit and counts the
-    distinct rows (``dense_rank`` over edit time, objectid and a hash of the
-    other columns), so the visit table is
-    shuffled once.
+    The latest version follows the same order as curation (last edit, then
+    highest objectid, then the other columns).  Distinct versions are counted
+    by removing exact repeats first; both steps shuffle on the visit id only.
     """
     raw = read_table(spark, data_dir, schemas.SURVEY.table)
-    key, edit = schemas.SURVEY.key, schemas.SURVEY.edit_col
-    rest = [c for c in raw.columns if c not in (key, edit, "objectid")]
-    row_hash = F.xxhash64(*[F.col(c) for c in rest])
-    order = [F.col(edit).desc_nulls_last(), F.col("objectid").desc_nulls_last(), row_hash.asc()]
-    ordered = Window.partitionBy(key).orderBy(*order)
-    whole = Window.partitionBy(key)
-    ranked = raw.withColumns({
-        "_rn": F.row_number().over(ordered),
-        "_dr": F.dense_rank().over(ordered),
-    }).withColumn("n_versions", F.max("_dr").over(whole).cast("long"))
-    return ranked.where(F.col("_rn") == 1).select(key, "objectid", edit, "env_notes", "n_versions")
+    key = schemas.SURVEY.key
+    ranked = raw.withColumn("_rn", F.row_number().over(version_order(raw, schemas.SURVEY)))
+    latest = ranked.where(F.col("_rn") == 1).select(key, "objectid", schemas.SURVEY.edit_col, "env_notes")
+    versions = raw.distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n_versions"))
+    return latest.join(versions, key, "left")
 
 
 # ---------------------------------------------------------------------------

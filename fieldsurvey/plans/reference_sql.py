@@ -28,9 +28,17 @@ def _clean_current(layer: schemas.Layer) -> str:
     for c in layer.columns:
         cols.append(f"NULLIF({_q(c)}, '') AS {_q(c)}" if layer.type_of(c) == "string" else _q(c))
     return (
-        f"SELECT {', '.join(cols)} FROM (SELECT *, row_number() OVER ("
-        f"PARTITION BY {layer.key} ORDER BY NULLIF({layer.edit_col}, '') DESC NULLS LAST, objectid DESC"
-        f") AS rn FROM {layer.table}) WHERE rn = 1"
+        f"SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER ({_latest_first(layer)}) AS rn "
+        f"FROM (SELECT {', '.join(cols)}, objectid AS _oid FROM {layer.table})) WHERE rn = 1"
+    ).replace("SELECT * EXCLUDE (rn)", "SELECT * EXCLUDE (rn, _oid)")
+
+
+def _latest_first(layer: schemas.Layer, oid: str = "_oid") -> str:
+    """Latest edit first; ties by highest objectid, then the other columns ascending."""
+    rest = [c for c in layer.columns if c not in (layer.key, layer.edit_col)]
+    tail = ", ".join(f"{_q(c)} ASC NULLS LAST" for c in rest)
+    return (
+        f"PARTITION BY {layer.key} ORDER BY {layer.edit_col} DESC NULLS LAST, {oid} DESC NULLS LAST, {tail}"
     )
 
 
@@ -205,10 +213,9 @@ CLEAN_SUBCORE_JOIN_SQL = _with("SELECT * FROM sub_j")
 ANALYSIS_VIEW_SQL = _with(f"SELECT {_cols(schemas.FILTER_JOIN).replace('filter_global_id', 'gid')}, "
                           "season, season_year FROM fv")
 
-LATEST_VISIT_VERSIONS_SQL = """
+LATEST_VISIT_VERSIONS_SQL = f"""
 SELECT v.survey_global_id, v.objectid, v.survey_edit_datetime, v.env_notes, d.n_versions
-FROM (SELECT *, row_number() OVER (PARTITION BY survey_global_id
-                                   ORDER BY survey_edit_datetime DESC NULLS LAST, objectid DESC) AS rn
+FROM (SELECT *, row_number() OVER ({_latest_first(schemas.SURVEY, "objectid")}) AS rn
       FROM site_visit) v
 JOIN (SELECT survey_global_id, count(*) AS n_versions
       FROM (SELECT DISTINCT * FROM site_visit) GROUP BY survey_global_id) d
