@@ -48,7 +48,8 @@ def start_archive_stream(
 ):
     """Start the ingest stream from the landing folder ``source`` into ``target``.
 
-    Files of ``source`` whose names match ``pattern`` are archive batches.
+    Files of ``source`` (and of its subfolders) whose names match
+    ``pattern`` are archive batches.
 
     ``checkpoint`` keeps the stream's progress and the set of archive names
     already processed; restarting with the same checkpoint resumes where the
@@ -56,10 +57,11 @@ def start_archive_stream(
     landed and stops; otherwise it keeps running.
     """
     ship_library(spark)
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(source).schema
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": "true"}
+    schema = spark.read.options(**options).parquet(source).schema
     arriving = (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
+        .options(**options)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source)
     )
