@@ -12,6 +12,7 @@ storage that every executor sees.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +46,21 @@ def check_layers(layers: Mapping[str, DataFrame]) -> None:
             raise ValueError(f"layer '{label}' column {column}: {n} value(s) in no accepted time format")
 
 
+def _write_all(writes: Mapping[str, Callable[[], None]]) -> None:
+    """Run independent table writes as concurrent Spark jobs.
+
+    Each write is a separate job; submitting them together lets the
+    scheduler fill the cluster with tasks of several tables at once.  The
+    first failure is raised after all writes have stopped.
+    """
+    if not writes:
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(write) for write in writes.values()]
+    for future in futures:
+        future.result()
+
+
 def write_curated(
     spark: SparkSession,
     layers: Mapping[str, DataFrame],
@@ -57,21 +73,26 @@ def write_curated(
     de-duplicated once, and the joins' lineage starts at the written files,
     so a lost executor recomputes from there.  ``names`` limits which tables
     end up under ``path_of``; normalised layers that are needed but not
-    wanted go to a scratch folder.
+    wanted go to a scratch folder.  The tables of each step are written
+    concurrently.
     """
     names = list(names or schemas.CURATED_TABLES)
     built = curate.CuratedTables(layers)
     scratch = runtime.work_dir(spark, "normalized")
-    paths = {}
-    for name in curate.NORMALIZED_TABLES:
-        path = path_of(name) if name in names else f"{scratch}/{name}"
-        built.table(name).write.mode("overwrite").parquet(path)
-        paths[name] = path
+    paths = {
+        name: path_of(name) if name in names else f"{scratch}/{name}" for name in curate.NORMALIZED_TABLES
+    }
+    _write_all({
+        name: (lambda n=name: built.table(n).write.mode("overwrite").parquet(paths[n]))
+        for name in curate.NORMALIZED_TABLES
+    })
     stored = curate.from_normalized({n: spark.read.parquet(p) for n, p in paths.items()})
-    for name in curate.JOINED_TABLES:
-        if name in names:
-            stored.table(name).write.mode("overwrite").parquet(path_of(name))
-            paths[name] = path_of(name)
+    joined = [name for name in curate.JOINED_TABLES if name in names]
+    _write_all({
+        name: (lambda n=name: stored.table(n).write.mode("overwrite").parquet(path_of(n)))
+        for name in joined
+    })
+    paths.update({name: path_of(name) for name in joined})
     return {name: paths[name] for name in names}
 
 
