@@ -113,4 +113,9 @@ def export_attachments(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    """A folder path the executors can open with the local file system."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if "://" in path:
+        raise ValueError(f"attachments are written through a mounted folder, not {path!r}")
+    return path
