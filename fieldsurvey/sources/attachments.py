@@ -17,6 +17,7 @@ on a cluster).
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from collections.abc import Iterator
@@ -68,15 +69,24 @@ def with_file_names(attachments: DataFrame, name_col: str = "att_name", blob_col
     ).drop("_base", "_clash")
 
 
+def _digest(path: str) -> str:
+    h = hashlib.sha256()
+    with open(path, "rb") as fh:
+        for chunk in iter(lambda: fh.read(1 << 20), b""):
+            h.update(chunk)
+    return h.hexdigest()
+
+
 def _writer(target: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.makedirs(target, exist_ok=True)
         for batch in batches:
-            for name, data, n in zip(batch["file_name"], batch["data"], batch["n_bytes"]):
+            rows = zip(batch["file_name"], batch["data"], batch["n_bytes"], batch["sha256"])
+            for name, data, n, digest in rows:
                 final = os.path.join(target, name)
                 if os.path.dirname(os.path.abspath(final)) != os.path.abspath(target):
                     raise ValueError(f"file name {name!r} leaves the target folder")
-                if os.path.exists(final) and os.path.getsize(final) == n:
+                if os.path.exists(final) and os.path.getsize(final) == n and _digest(final) == digest:
                     continue
                 temp = os.path.join(target, f".{name}.{uuid.uuid4().hex}.part")
                 with open(temp, "wb") as fh:
