@@ -58,3 +58,18 @@ def taxon_table(taxa: DataFrame) -> DataFrame:
 def distinct_asvs(long: DataFrame) -> DataFrame:
     """Distinct ``ASV_ID`` values of the long table."""
     return long.select("ASV_ID").distinct()
+
+
+def reads_per_sample(long: DataFrame) -> DataFrame:
+    """Per sample: total reads, variants seen (reads > 0), zero and missing cells.
+
+    A partial aggregation per sample, so the shuffle carries one row per
+    sample and task whatever the number of variants.
+    """
+    reads = F.col("num_reads")
+    return long.groupBy("sample_id").agg(
+        F.coalesce(F.sum(reads), F.lit(0)).cast("long").alias("total_reads"),
+        F.count_if(reads > 0).cast("long").alias("n_variants"),
+        F.count_if(reads == 0).cast("long").alias("n_zero"),
+        F.count_if(reads.isNull()).cast("long").alias("n_missing"),
+    )

@@ -459,3 +459,8 @@ def taxon_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_asvs(spark: SparkSession, data_dir: str) -> DataFrame:
     return taxa.distinct_asvs(taxa.melt_taxa(_taxa(spark, data_dir)))
+
+
+def asv_reads_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequencing depth per sample: total reads, variants seen, zero and missing cells."""
+    return taxa.reads_per_sample(taxa.melt_taxa(_taxa(spark, data_dir)))

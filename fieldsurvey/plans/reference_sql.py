@@ -487,3 +487,8 @@ MELT_TAXA_SQL = (
 ASV_TABLE_SQL = "SELECT ASV_ID, Sequence FROM asv_reads"
 TAXON_TABLE_SQL = "SELECT ASV_ID, Confidence, Taxon FROM asv_reads"
 DISTINCT_ASVS_SQL = "SELECT DISTINCT ASV_ID FROM asv_reads"
+ASV_READS_PER_SAMPLE_SQL = (
+    "SELECT sample_id, CAST(COALESCE(sum(num_reads), 0) AS BIGINT) AS total_reads, "
+    "count(*) FILTER (WHERE num_reads > 0) AS n_variants, count(*) FILTER (WHERE num_reads = 0) AS n_zero, "
+    f"count(*) FILTER (WHERE num_reads IS NULL) AS n_missing FROM ({MELT_TAXA_SQL}) GROUP BY sample_id"
+)

@@ -119,3 +119,19 @@ def test_lenient_times_become_null(spark, small_dir, scratch):
     assert lenient.count() == Q.normalize_survey(spark, small_dir).count()
     with pytest.raises(Exception, match="unparseable"):
         Q.normalize_survey(spark, scratch).count()
+
+
+def test_reads_per_sample_match_a_column_scan(spark, data_dir):
+    matrix = pq.read_table(table_path(data_dir, "asv_reads")).to_pydict()
+    samples = [c for c in matrix if c not in ("ASV_ID", "Taxon", "Confidence", "Sequence")]
+    got = {r["sample_id"]: tuple(r)[1:] for r in Q.asv_reads_per_sample(spark, data_dir).collect()}
+    want = {}
+    for s in samples:
+        col = matrix[s]
+        want[s] = (
+            sum(v for v in col if v is not None),
+            sum(1 for v in col if v is not None and v > 0),
+            sum(1 for v in col if v == 0),
+            sum(1 for v in col if v is None),
+        )
+    assert got == want
