@@ -23,9 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fieldsurvey.llm.bit_table import bit_table, may_hold
 from fieldsurvey.llm.components import connected_components
 from fieldsurvey.llm.corpus_sum import corpus_sum
 from fieldsurvey.llm.text_hash import distinct, shingle_hashes, slices, word_hashes
@@ -75,14 +77,38 @@ def _sketches(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.mapInArrow(sketch, "doc_id long, n long, k1 long, k2 long, spread long, prefix array<long>")
 
 
-def _gram_sets(docs: DataFrame, width: int) -> DataFrame:
+def _postings(own: DataFrame) -> DataFrame:
+    """The prefix n-grams that more than one set may have, a row each."""
+    grams = own.select(F.explode("prefix").alias("gram"))
+    shared = own.sparkSession.sparkContext.broadcast(bit_table(grams.groupBy("gram").count().where("count > 1").select("gram")))
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column("prefix")
+            grams, sizes = prefix.flatten(), pc.list_value_length(prefix).to_numpy()
+            row, first = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+            kept = np.flatnonzero(may_hold(shared.value, grams.to_numpy()))
+            row = row[kept]
+            yield pa.record_batch({
+                "gram": grams.take(pa.array(kept)), "node": batch.column("doc_id").take(pa.array(row)),
+                "n": batch.column("n").take(pa.array(row)), "pos": pa.array((kept - first[row]).astype(np.int32)),
+            })
+
+    return own.select("doc_id", "n", "prefix").mapInArrow(explode, "gram long, node long, n long, pos int")
+
+
+def _gram_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
+    """The n-gram sets of the candidates, and of few other documents."""
+    wanted = docs.sparkSession.sparkContext.broadcast(bit_table(candidates))
+
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        chosen = (b.filter(pa.array(may_hold(wanted.value, b.column("doc_id").to_numpy()))) for b in batches)
+        for part in slices(chosen, "text"):
             grams, at = shingle_hashes(*word_hashes(part.column("text")), width)
             own = [distinct(grams[lo:hi]).view(np.int64) for lo, hi in zip(at[:-1], at[1:])]
             yield pa.record_batch({"node": part.column("doc_id"), "grams": pa.array(own, pa.list_(pa.int64()))})
 
-    return docs.mapInArrow(sets, "node long, grams array<long>")
+    return docs.dropna(subset=["doc_id"]).mapInArrow(sets, "node long, grams array<long>")
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
@@ -104,9 +130,7 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
 
     own = sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").where("n > 0")
     sizes = own.select(F.col("doc_id").alias("node"), "n", "spread")
-    postings = own.select(F.col("doc_id").alias("node"), "n", F.posexplode("prefix").alias("pos", "gram"))
-    shared = postings.groupBy("gram").count().where("count > 1").select("gram")
-    postings = tables.keep(postings.join(shared, "gram"))
+    postings = tables.keep(_postings(own))
     typical = tables.keep(
         postings.groupBy("gram").agg(F.min(F.struct("pos", "n", "node")).alias("p")).select("gram", "p.*")
         .toDF("gram", "pos2", "n2", "node2")
@@ -119,8 +143,8 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
         f"abs((shiftrightunsigned(sa, {8 * k}) & 255) - (shiftrightunsigned(sb, {8 * k}) & 255))" for k in range(8)
     )
 
-    candidates = postings.select(F.col("node").alias("doc_id")).distinct()
-    sets = tables.keep(_gram_sets(docs.join(candidates, "doc_id", "left_semi"), words))
+    candidates = postings.join(typical, "gram").where("node <> node2").where(in_length & enough)
+    sets = tables.keep(_gram_sets(docs, candidates.select(F.explode(F.array("node", "node2")).alias("node")), words))
 
     def verified(pairs: DataFrame) -> DataFrame:
         near = (
