@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsurvey.llm.byte_dedup import remove_repeated_bytes
 from fieldsurvey.llm.decontaminate import benchmark_passages
 from fieldsurvey.llm.line_dedup import remove_repeated_runs
 from fieldsurvey.llm.neighbours import nearest_neighbours
@@ -65,6 +66,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
 
 
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every text without the strings of 400 bytes that occur more than once."""
+    runs = lambda e: F.expr(e).cast("long")
+    return remove_repeated_bytes(_table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", runs("aggregate(removed, 0L, (n, r) -> n + r.end - r.start)").alias("n_removed"),
+        runs("size(removed)").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def _classified(spark: SparkSession, folder: str, label: str, score, held_out: Column, limit: float) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", F.col(label).alias("label"))
