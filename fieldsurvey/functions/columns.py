@@ -61,22 +61,15 @@ def parse_timestamp(c: Column | str, strict: bool = True, what: str = "timestamp
     c = F.col(c) if isinstance(c, str) else c
     text = F.nullif(c, F.lit(""))
     iso_fmt, us_fmt = schemas.TIMESTAMP_FORMATS
-    if strict:
-        iso = F.to_timestamp_ntz(text, F.lit(iso_fmt))
-        us = F.to_timestamp_ntz(F.upper(text), F.lit(us_fmt))
-        fallback = F.raise_error(
-            F.concat(F.lit(f"unparseable {what}: '"), text, F.lit("'"))
-        ).cast("timestamp_ntz")
-    else:
-        iso = F.try_to_timestamp(text, F.lit(iso_fmt)).cast("timestamp_ntz")
-        us = F.try_to_timestamp(F.upper(text), F.lit(us_fmt)).cast("timestamp_ntz")
-        fallback = F.lit(None).cast("timestamp_ntz")
-    return (
-        F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-        .when(text.rlike(_ISO_SHAPE), iso)
-        .when(text.rlike(_US_SHAPE), us)
-        .otherwise(fallback)
+    parsed = (
+        F.when(text.rlike(_ISO_SHAPE), F.try_to_timestamp(text, F.lit(iso_fmt)))
+        .when(text.rlike(_US_SHAPE), F.try_to_timestamp(F.upper(text), F.lit(us_fmt)))
+        .cast("timestamp_ntz")
     )
+    if not strict:
+        return parsed
+    error = F.raise_error(F.concat(F.lit(f"unparseable {what}: '"), text, F.lit("'")))
+    return F.when(text.isNotNull(), F.coalesce(parsed, error.cast("timestamp_ntz")))
 
 
 def date_parts(ts: Column | str) -> dict[str, Column]:

@@ -35,8 +35,7 @@ def current_versions(df: DataFrame, layer: Layer) -> DataFrame:
     Exact repeats collapse; versions tied on edit time are broken by
     ``objectid`` (highest first) and then by the remaining columns in layer
     order (smallest first, nulls last), so the pick is the same in every run
-    and on any partitioning.  Later sort keys are only compared on ties, so
-    they cost nothing on distinct edit times.
+    and on any partitioning.
     """
     df = X.blank_to_null(df)
     return df.withColumn("_rn", F.row_number().over(version_order(df, layer))).where(
@@ -228,7 +227,7 @@ class CuratedTables:
     """
 
     def __init__(self, layers: Mapping[str, DataFrame], strict: bool = True):
-        self.layers = dict(layers)
+        self.layers = layers
         self.strict = strict
 
     def validate(self) -> None:
@@ -314,14 +313,16 @@ def from_normalized(tables: Mapping[str, DataFrame]) -> CuratedTables:
 
 
 def time_check(layers: Mapping[str, DataFrame]) -> DataFrame:
-    """One row with the number of unparseable visit and filter times.
+    """One row with the number of unparseable visit and filter times among current versions.
 
-    Reads only the two time columns, so it is a cheap scan to run before
-    anything is written.
+    A scan of the times finds suspects first, and only their versions are
+    compared, so it is cheap to run before anything is written.
     """
     bad = []
     for name, column in (("survey", "survey_datetime"), ("filter", "filter_datetime")):
-        raw = layers[name].select(F.nullif(F.col(column), F.lit("")).alias("t"))
-        parsed = X.parse_timestamp("t", strict=False)
-        bad.append(raw.agg(F.count_if(F.col("t").isNotNull() & parsed.isNull()).alias(f"bad_{column}")))
+        layer, raw = schemas.LAYERS[name], layers[name]
+        wrong = F.nullif(F.col(column), F.lit("")).isNotNull() & X.parse_timestamp(column, strict=False).isNull()
+        suspects = raw.where(wrong).select(F.col(layer.key).alias("_key")).distinct()
+        versions = raw.join(suspects, raw[layer.key].eqNullSafe(F.col("_key")), "left_semi")
+        bad.append(current_versions(versions, layer).agg(F.count_if(wrong).alias(f"bad_{column}")))
     return bad[0].crossJoin(bad[1])

@@ -93,6 +93,7 @@ def write_curated(
         for name in joined
     })
     paths.update({name: path_of(name) for name in joined})
+    runtime.remove_made(spark, scratch)
     return {name: paths[name] for name in names}
 
 
@@ -172,7 +173,7 @@ def curate_restartable(
     import time
     import uuid
 
-    out = target or runtime.stable_dir(spark, "curated-restartable")
+    out = target or runtime.work_dir(spark, "curated-restartable")
     layers = read_layers(spark, data_dir)
     check_layers(layers)
     inputs = [f"{data_dir.rstrip('/')}/{layer.table}.parquet" for layer in schemas.LAYERS.values()]

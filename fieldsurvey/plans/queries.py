@@ -14,49 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldsurvey import runtime, schemas
+from fieldsurvey import schemas
 from fieldsurvey.operators import cohorts, counts, coverage, distributions, taxa
-from fieldsurvey.operators.curate import NORMALIZED_TABLES, CuratedTables, from_normalized, version_order
-from fieldsurvey.sources.tables import read_layers, read_site_registry, read_table, table_path
+from fieldsurvey.operators.curate import CuratedTables, version_order
+from fieldsurvey.sources.tables import LandedLayers, read_site_registry, read_table
 
 
 def curated(spark: SparkSession, data_dir: str, strict: bool = True) -> CuratedTables:
-    """The cleaned and joined tables of a landed data set.
-
-    The five cleaned layers are built once per set of input files and kept as
-    Parquet on shared storage (see :func:`normalized_copy`); every analysis
-    then reads only the columns it needs from them, instead of reading and
-    shuffling every raw column to pick current versions.  ``strict=False``
-    builds everything lazily from the raw layers, turning unparseable times
-    into nulls.
-    """
-    if not strict:
-        return CuratedTables(read_layers(spark, data_dir), strict)
-    folder = normalized_copy(spark, data_dir)
-    return from_normalized({name: spark.read.parquet(f"{folder}/{name}") for name in NORMALIZED_TABLES})
-
-
-def normalized_copy(spark: SparkSession, data_dir: str) -> str:
-    """Folder with the five cleaned layers of ``data_dir``, written on first use.
+    """The cleaned and joined tables of a landed data set, built from the raw layers on use.
 
-    The folder is named by a fingerprint of the input files (names, sizes,
-    modification times) under the session's ``spark.checkpoint.dir``, so
-    changed inputs get a new copy.  The copy is built in a private folder and
-    renamed into place whole, so a reader never sees part of it.
+    An analysis reads only the layers and columns that it needs, so it runs
+    without the others and faults in them don't touch it.  ``strict=False``
+    turns unparseable times into nulls.
     """
-    inputs = [table_path(data_dir, layer.table) for layer in schemas.LAYERS.values()]
-    stamp = runtime.input_fingerprint(spark, inputs)
-    final = runtime.stable_dir(spark, f"normalized-{stamp}")
-    if runtime.path_exists(spark, final):
-        return final
-    built = CuratedTables(read_layers(spark, data_dir))
-    built.validate()
-    staging = runtime.work_dir(spark, "normalized-staging")
-    for name in NORMALIZED_TABLES:
-        built.table(name).write.mode("overwrite").parquet(f"{staging}/{name}")
-    if not runtime.path_exists(spark, final):
-        runtime.move(spark, staging, final)
-    return final
+    return CuratedTables(LandedLayers(spark, data_dir), strict)
 
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,12 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
+def remove_made(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made with :func:`work_dir`."""
+    fs, p = _fs_path(spark, folder)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small marker file, replacing it if present."""
     fs, p = _fs_path(spark, path)

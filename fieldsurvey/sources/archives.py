@@ -23,6 +23,7 @@ import csv
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -97,6 +98,7 @@ def parse_layer_file(data: bytes, layer: Layer) -> Iterator[tuple]:
     text = data.decode("utf-8", errors="surrogateescape")
     if text.startswith("\ufeff"):
         text = text[1:]
+    csv.field_size_limit(max(len(text), csv.field_size_limit()))
     reader = csv.reader(io.StringIO(text, newline=""), doublequote=True, strict=False)
     header = next(reader, None)
     if header is None:
@@ -139,8 +141,12 @@ def _parse_archive(name: str, day, content: bytes) -> Iterator[tuple]:
         if member is None:
             yield (name, day, layer_name, file_name, MISSING_FILE, None, None, None, "file not in archive")
             continue
-        layer = schemas.LAYERS[layer_name]
-        for kind, row_no, fields, repaired, problem in parse_layer_file(archive.read(member), layer):
+        try:
+            data = archive.read(member)
+        except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as err:
+            yield (name, day, layer_name, file_name, BAD_ARCHIVE, None, None, None, f"damaged file: {err}")
+            continue
+        for kind, row_no, fields, repaired, problem in parse_layer_file(data, schemas.LAYERS[layer_name]):
             yield (name, day, layer_name, file_name, kind, row_no, fields, repaired, problem)
 
 

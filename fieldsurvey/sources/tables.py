@@ -7,6 +7,8 @@ scan, since every reader returns a plain ``spark.read`` DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,22 @@ def read_layers(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, folder, layer.table) for name, layer in schemas.LAYERS.items()}
 
 
+class LandedLayers(Mapping):
+    """The raw form layers of a folder by layer name, each opened only when it is asked for."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.folder, schemas.LAYERS[name].table)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(schemas.LAYERS)
+
+    def __len__(self) -> int:
+        return len(schemas.LAYERS)
+
+
 def read_site_registry(spark: SparkSession, folder: str, name: str = schemas.REGISTRY_TABLE) -> DataFrame:
     """The registered sites with their ten columns."""
     return read_table(spark, folder, name).select(*schemas.REGISTRY_COLUMNS)

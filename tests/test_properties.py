@@ -118,7 +118,7 @@ def test_lenient_times_become_null(spark, small_dir, scratch):
     lenient = Q.curated(spark, scratch, strict=False).normalize_survey
     assert lenient.count() == Q.normalize_survey(spark, small_dir).count()
     with pytest.raises(Exception, match="unparseable"):
-        Q.normalize_survey(spark, scratch).count()
+        Q.normalize_survey(spark, scratch).collect()
 
 
 def test_reads_per_sample_match_a_column_scan(spark, data_dir):
