@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,7 @@ from fieldsurvey.llm.work_tables import WorkTables
 SPLIT = 6
 #: Anchors whose surroundings are hashed at once (20 MB).
 HASHED = 4096
+GROUPS = "key long, n_bytes long, place long, first int, common long, span long, start long, end long"
 
 
 def _anchors(texts: pa.Array, width: int, group: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,22 +58,64 @@ def _repeated(hashes: DataFrame) -> DataFrame:
     return hashes.toDF("hash").where("hash is not null").groupBy("hash").count().where("count > 1").select("hash")
 
 
-def _surroundings(docs: DataFrame, width: int, group: int) -> DataFrame:
-    """Anchors that may occur twice, each with the text that the strings around it span."""
+def _place_ids(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return mix(keys.view(np.uint64) + places.astype(np.uint64) * CODES[0]).view(np.int64)
+
+
+def _shared_anchors(texts: DataFrame, width: int, group: int, one_of: Broadcast) -> DataFrame:
+    """Anchors that may occur twice: their hash, and that of all the strings around them span."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(_chosen(batches, one_of), "text"):
             yield pa.record_batch({"hash": pa.array(_anchors(part.column("text"), width, group)[3])})
 
-    shared = docs.sparkSession.sparkContext.broadcast(bit_table(_repeated(docs.select("text").mapInArrow(hashes, "hash long"))))
+    shared = texts.sparkSession.sparkContext.broadcast(bit_table(_repeated(texts.mapInArrow(hashes, "hash long"))))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(_chosen(batches, one_of), "text"):
             data, at, places, grams = _anchors(part.column("text"), width, group)
-            places = places[may_hold(shared.value, grams)]
+            kept = may_hold(shared.value, grams)
+            places, grams = places[kept], grams[kept]
             if not len(places):
                 continue
             row = np.searchsorted(at, places, side="right") - 1
+            inside = (places - group + 1 >= at[row]) & (places + width <= at[row + 1])
+            span = np.zeros(len(places), np.int64)
+            if inside.any():
+                span[inside] = window_hashes(running_sums(data), width + group - 1)[places[inside] - group + 1].view(np.int64)
+            place = places - at[row]
+            yield pa.record_batch({
+                "key": part.column("key").take(pa.array(row)), "n_bytes": part.column("n_bytes").take(pa.array(row)),
+                "place": pa.array(place), "first": pa.array(np.zeros(len(row), np.int32)),
+                "common": pa.array(grams), "span": pa.array(span, mask=~inside),
+                "start": pa.array(place - group + 1), "end": pa.array(place + width),
+            })
+
+    return texts.mapInArrow(spans, GROUPS)
+
+
+def _chosen(batches: Iterator[pa.RecordBatch], one_of: Broadcast) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(may_hold(one_of.value, batch.column("row").to_numpy())))
+
+
+def _surroundings(texts: DataFrame, wanted: DataFrame, width: int, group: int, one_of: Broadcast) -> DataFrame:
+    """The wanted anchors and few others, each with the text that the strings around it span."""
+
+    def ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"id": pa.array(_place_ids(*(batch.column(c).to_numpy() for c in ("key", "place"))))})
+
+    table = texts.sparkSession.sparkContext.broadcast(bit_table(wanted.select("key", "place").mapInArrow(ids, "id long")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(_chosen(batches, one_of), "text"):
+            data, at, places, _ = _anchors(part.column("text"), width, group)
+            row = np.searchsorted(at, places, side="right") - 1
+            kept = may_hold(table.value, _place_ids(part.column("key").to_numpy()[row], places - at[row]))
+            places, row = places[kept], row[kept]
+            if not len(places):
+                continue
             begin, end = np.maximum(places - group + 1, at[row]), np.minimum(places + width, at[row + 1])
             text = data.tobytes()
             yield pa.record_batch({
@@ -80,7 +124,7 @@ def _surroundings(docs: DataFrame, width: int, group: int) -> DataFrame:
                 "near": pa.array([text[a:b] for a, b in zip(begin.tolist(), end.tolist())], pa.binary()),
             })
 
-    return docs.select("key", "n_bytes", "text").mapInArrow(cut, "key long, n_bytes long, place long, before int, near binary")
+    return texts.mapInArrow(cut, "key long, n_bytes long, place long, before int, near binary")
 
 
 def _string_groups(places: DataFrame, width: int, group: int, size: int) -> DataFrame:
@@ -118,7 +162,7 @@ def _string_groups(places: DataFrame, width: int, group: int, size: int) -> Data
             })
 
     return places.select("key", "n_bytes", "place", "before", "near", "groups").mapInArrow(
-        hashes, "key long, n_bytes long, place long, first int, common long, span long, start long, end long"
+        hashes, GROUPS
     )
 
 
@@ -168,28 +212,37 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
     group = 1
     while group * SPLIT <= 0.6 * width:
         group *= SPLIT
-    places = tables.keep(_surroundings(docs, width, group))
 
-    size, undecided, gone = group, places.withColumn("groups", F.array(F.lit(0))), []
+    # Of equal texts one row is searched; the others only say that all of it is repeated.
+    texts = docs.select("key", "n_bytes", "text", F.xxhash64("key", "doc_id").alias("row")).where(F.col("n_bytes") >= width)
+    equal = tables.keep(texts.groupBy("key", "n_bytes").agg(F.count("*").alias("n"), F.min("row").alias("row")))
+    one_of = docs.sparkSession.sparkContext.broadcast(bit_table(equal.select("row")))
+    gone = [equal.where("n > 1").select("key", "n_bytes", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))]
+
+    size, places, groups = group, None, _shared_anchors(texts, width, group, one_of)
     while True:
-        groups = tables.keep(_string_groups(undecided, width, group, size))
+        groups = tables.keep(groups)
         again = tables.keep(_repeated(groups.select(F.explode(F.array("common", "span")))))
         if size > 1:
             groups = groups.join(again.toDF("common"), "common", "left_semi")
         found = groups.join(again.toDF("span").withColumn("whole", F.lit(True)), "span", "left")
-        found = tables.keep(found.drop("common"))
+        found = tables.keep(found)
         gone.append(found.where("whole").select("key", "n_bytes", "start", "end"))
         if size == 1:
             break
-        # One of the places with a repeated span goes on too, as others may share a part of it.
-        place = F.struct("key", "n_bytes", "place")
-        one = found.where("whole").groupBy("span", "first").agg(F.min(place).alias("p")).select("p.*", "first")
-        rest = found.where("whole is null").select("key", "n_bytes", "place", "first").union(one)
-        rest = rest.groupBy("key", "n_bytes", "place").agg(F.collect_set("first").alias("groups"))
+        # One of the places with a repeated span goes on too where others may share a part of it.
+        rest = found.where("whole is null").select("key", "n_bytes", "place", "first", "common")
+        one = found.where("whole").groupBy("span", "first", "common").agg(F.min(F.struct("key", "n_bytes", "place")).alias("p"))
+        one = one.join(rest.select("common").distinct(), "common", "left_semi").select("p.*", "first")
+        rest = tables.keep(
+            rest.drop("common").union(one).groupBy("key", "n_bytes", "place").agg(F.collect_set("first").alias("groups"))
+        )
+        if places is None:
+            places = tables.keep(_surroundings(texts, rest, width, group, one_of))
         size //= SPLIT
-        undecided = places.join(rest, ["key", "n_bytes", "place"]).withColumn("groups", F.expr(
+        groups = _string_groups(places.join(rest, ["key", "n_bytes", "place"]).withColumn("groups", F.expr(
             f"flatten(transform(groups, g -> sequence(g, g + {size * (SPLIT - 1)}, {size})))"
-        ))
+        )), width, group, size)
     spans = gone[0]
     for more in gone[1:]:
         spans = spans.union(more)
