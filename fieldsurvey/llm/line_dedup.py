@@ -65,7 +65,7 @@ def remove_repeated_runs(docs: DataFrame, run: int = 3) -> DataFrame:
     gone = later.select("doc_id", "key", F.explode(F.expr(
         f"sequence(if({same}, greatest(at, first.at + {run}), at), at + {run} - 1)"
     )).alias("line"))
-    gone = gone.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("line")).alias("gone"))
+    gone = tables.result(gone.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("line")).alias("gone")))
 
     left = docs.withColumn("_key", identity).alias("d").join(
         gone.alias("g"), F.expr("d.doc_id <=> g.doc_id and d._key = g.key"), "left"
