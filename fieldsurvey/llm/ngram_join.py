@@ -143,21 +143,19 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
         f"abs((shiftrightunsigned(sa, {8 * k}) & 255) - (shiftrightunsigned(sb, {8 * k}) & 255))" for k in range(8)
     )
 
-    candidates = postings.join(typical, "gram").where("node <> node2").where(in_length & enough)
-    sets = tables.keep(_gram_sets(docs, candidates.select(F.explode(F.array("node", "node2")).alias("node")), words))
-
     def verified(pairs: DataFrame) -> DataFrame:
-        near = (
+        near = tables.keep(
             pairs.distinct().join(sizes.toDF("a", "na", "sa"), "a").join(sizes.toDF("b", "nb", "sb"), "b")
             .where(f"({apart}) * {100 + percent} <= {100 - percent} * (na + nb)").select("a", "b")
         )
-        return (
+        sets = tables.keep(_gram_sets(docs, near.select(F.explode(F.array("a", "b")).alias("node")), words))
+        return tables.keep(
             near.join(sets.toDF("a", "ga"), "a").join(sets.toDF("b", "gb"), "b")
             .withColumn("common", F.size(F.array_intersect("ga", "gb")))
             .where(f"common * 100 >= {percent} * (size(ga) + size(gb) - common)").select("a", "b")
         )
 
-    links = tables.keep(verified(postings.join(typical, "gram").where("node <> node2").where(in_length & enough).select(*pair)))
+    links = verified(postings.join(typical, "gram").where("node <> node2").where(in_length & enough).select(*pair))
     groups = connected_components(links, tables)
 
     grouped = postings.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -166,9 +164,9 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     middle = middle.select("gram", F.col("node").alias("middle"), F.coalesce("root", "node").alias("middle_root"))
     strays = tables.keep(grouped.join(middle, "gram").where("root <> middle_root").drop("middle_root"))
     others = grouped.toDF(*[f"{c}2" if c != "gram" else c for c in grouped.columns])
-    rest = tables.keep(verified(
+    rest = verified(
         strays.join(others, "gram").where("root <> root2 and node2 <> middle").where(in_length & enough).select(*pair)
-    ))
+    )
     if not rest.isEmpty():
         groups = connected_components(links.union(rest), tables)
 
