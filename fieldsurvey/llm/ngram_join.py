@@ -11,7 +11,9 @@ Sizes that decide the plan:
 * equal sets are one node, so exact copies cost one comparison in all;
 * of the sets that share a prefix n-gram each is compared with the most
   typical one only, and a second pass compares those across groups that are
-  still apart, so a large group of near copies never becomes all its pairs;
+  still apart, which is enough to find the groups;
+* links are then counted over all pairs within each group, block by block, so
+  a large group is spread over many tasks and no pair becomes a row;
 * n-gram frequencies are counted over the whole corpus in a table of fixed
   size; it only orders the n-grams, so shared cells cost time, never results.
 """
@@ -35,6 +37,8 @@ from fieldsurvey.llm.work_tables import WorkTables
 
 #: Cells of the frequency table: 8 MB whatever the size of the corpus.
 CELLS = 1 << 20
+#: Sets of a group that one task compares with as many others, and n-grams that it compares at once.
+BLOCK, COLUMNS = 512, 1 << 14
 
 
 def _cell_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -106,27 +110,80 @@ def _gram_sets(docs: DataFrame, candidates: DataFrame, width: int) -> DataFrame:
         for part in slices(chosen, "text"):
             grams, at = shingle_hashes(*word_hashes(part.column("text")), width)
             own = [distinct(grams[lo:hi]).view(np.int64) for lo, hi in zip(at[:-1], at[1:])]
-            yield pa.record_batch({"node": part.column("doc_id"), "grams": pa.array(own, pa.list_(pa.int64()))})
+            keys = [hashlib.blake2b(o.tobytes(), digest_size=16).digest() for o in own]
+            both = np.frombuffer(b"".join(keys), np.int64).reshape(-1, 2)
+            yield pa.record_batch({
+                "node": part.column("doc_id"), "k1": pa.array(both[:, 0]), "k2": pa.array(both[:, 1]),
+                "grams": pa.array(own, pa.list_(pa.int64())),
+            })
+
+    return docs.dropna(subset=["doc_id"]).mapInArrow(sets, "node long, k1 long, k2 long, grams array<long>")
 
-    return docs.dropna(subset=["doc_id"]).mapInArrow(sets, "node long, grams array<long>")
+
+def _common(grams: pa.ChunkedArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many n-grams each set of ``left`` shares with each of ``right``."""
+    sizes = pc.list_value_length(grams).to_numpy()
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    _, column, times = np.unique(pc.list_flatten(grams).to_numpy(), return_inverse=True, return_counts=True)
+    shared = times > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(left), len(right)), np.int64)
+    for lo in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [lo, lo + COLUMNS]))
+        held = np.zeros((len(sizes), min(COLUMNS, int(shared.sum()) - lo)), np.float32)
+        held[row[part], column[part] - lo] = 1
+        common += (held[left] @ held[right].T).astype(np.int64)
+    return common
+
+
+def _link_counts(members: DataFrame, percent: int) -> DataFrame:
+    """``k1``, ``k2`` and ``others``: the documents of other sets that a set links with.
+
+    ``members`` has the sets of all groups: ``root``, ``k1``, ``k2``, ``copies``
+    and ``grams``.  Every pair of sets within a group is compared once.
+    """
+    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = members.join(blocks, "root").withColumn("block", F.expr("cast(pmod(xxhash64(k1, k2), blocks) as int)"))
+    dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+
+    def count(group: pa.Table) -> pa.Table:
+        block, sizes = group["block"].to_numpy(), pc.list_value_length(group["grams"]).to_numpy().astype(np.int64)
+        copies, others = group["copies"].to_numpy(), np.zeros(group.num_rows, np.int64)
+        left, right = np.flatnonzero(block == group["low"][0].as_py()), np.flatnonzero(block == group["high"][0].as_py())
+        common = _common(group["grams"], left, right)
+        linked = common * 100 >= percent * (sizes[left][:, None] + sizes[right] - common)
+        if group["low"][0] == group["high"][0]:
+            np.fill_diagonal(linked, False)
+        else:
+            others[right] = copies[left] @ linked
+        others[left] = linked @ copies[right]
+        return group.select(["k1", "k2"]).append_column("others", pa.array(others))
+
+    counted = dealt.select("root", "low", "high", "block", "k1", "k2", "copies", "grams").groupBy("root", "low", "high")
+    return counted.applyInArrow(count, "k1 long, k2 long, others long").groupBy("k1", "k2").agg(F.sum("others").alias("others"))
 
 
 def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Documents link when ``100 * common >= percent * all`` over their distinct
     ``words``-word shingles; a shorter text is one shingle as a whole.
-    ``component_id`` is the smallest ``doc_id`` reachable over links.
+    ``component_id`` is the smallest ``doc_id`` reachable over links, and
+    ``n_links`` the number of other documents that this one links with itself.
 
     Null, empty and blank texts have no shingles and link with nothing; rows
-    with a null ``doc_id`` are kept and take the component of their equals, or
-    null if there are none.  Repeated rows stay repeated.  Other columns of
+    with a null ``doc_id`` are kept and take the component and links of their
+    equals; if there are none with an id, the component is null and only equals
+    are links.  Repeated rows stay repeated.  Other columns of
     ``docs`` are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     tables = WorkTables(docs.sparkSession, "similar")
     sketches = tables.keep(_sketches(docs, words, percent))
-    nodes = tables.keep(sketches.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("node")))
+    nodes = tables.keep(sketches.where("n > 0").groupBy("k1", "k2").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
 
     own = sketches.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").where("n > 0")
     sizes = own.select(F.col("doc_id").alias("node"), "n", "spread")
@@ -143,19 +200,21 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
         f"abs((shiftrightunsigned(sa, {8 * k}) & 255) - (shiftrightunsigned(sb, {8 * k}) & 255))" for k in range(8)
     )
 
-    def verified(pairs: DataFrame) -> DataFrame:
+    def verified(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links among the pairs, and the n-gram sets of all sides."""
         near = tables.keep(
             pairs.distinct().join(sizes.toDF("a", "na", "sa"), "a").join(sizes.toDF("b", "nb", "sb"), "b")
             .where(f"({apart}) * {100 + percent} <= {100 - percent} * (na + nb)").select("a", "b")
         )
         sets = tables.keep(_gram_sets(docs, near.select(F.explode(F.array("a", "b")).alias("node")), words))
+        grams = sets.select("node", "grams")
         return tables.keep(
-            near.join(sets.toDF("a", "ga"), "a").join(sets.toDF("b", "gb"), "b")
+            near.join(grams.toDF("a", "ga"), "a").join(grams.toDF("b", "gb"), "b")
             .withColumn("common", F.size(F.array_intersect("ga", "gb")))
             .where(f"common * 100 >= {percent} * (size(ga) + size(gb) - common)").select("a", "b")
-        )
+        ), sets
 
-    links = verified(postings.join(typical, "gram").where("node <> node2").where(in_length & enough).select(*pair))
+    links, sets = verified(postings.join(typical, "gram").where("node <> node2").where(in_length & enough).select(*pair))
     groups = connected_components(links, tables)
 
     grouped = postings.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -164,15 +223,24 @@ def similar_documents(docs: DataFrame, percent: int = 80, words: int = 5) -> Dat
     middle = middle.select("gram", F.col("node").alias("middle"), F.coalesce("root", "node").alias("middle_root"))
     strays = tables.keep(grouped.join(middle, "gram").where("root <> middle_root").drop("middle_root"))
     others = grouped.toDF(*[f"{c}2" if c != "gram" else c for c in grouped.columns])
-    rest = verified(
+    rest, more = verified(
         strays.join(others, "gram").where("root <> root2 and node2 <> middle").where(in_length & enough).select(*pair)
     )
     if not rest.isEmpty():
         groups = connected_components(links.union(rest), tables)
 
+    members = nodes.join(groups, "node").select("k1", "k2", "copies", "root")
+    members = members.join(sets.union(more).drop("node").dropDuplicates(["k1", "k2"]), ["k1", "k2"])
+    counts = tables.keep(_link_counts(members, percent))
+
     label = groups.join(groups.groupBy("root").agg(F.min("node").alias("component")), "root").select("node", "component")
-    label = nodes.join(label, "node", "left").select("k1", "k2", F.coalesce("component", "node").alias("component_id"))
+    label = nodes.join(label, "node", "left").join(counts, ["k1", "k2"], "left").select(
+        "k1", "k2", F.coalesce("component", "node").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
+    )
     return tables.result(
-        sketches.select("doc_id", "n", "k1", "k2").join(label, ["k1", "k2"], "left")
-        .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+        sketches.select("doc_id", "n", "k1", "k2").join(label, ["k1", "k2"], "left").select(
+            "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
+            F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        )
     )

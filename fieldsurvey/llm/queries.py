@@ -37,7 +37,7 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word shingles."""
+    """Groups of documents that share nine tenths of their three-word shingles, and links per document."""
     return similar_documents(_table(spark, folder, "documents"), percent=90, words=3)
 
 
