@@ -4,8 +4,9 @@ Winnowing picks, in every window of line-pair hashes, the smallest one as a
 fingerprint.  Two runs of at least ``run`` equal lines therefore share a
 fingerprint for certain, while only a part of all positions is joined.  From
 the shared positions the match is extended to both sides, run by run of the
-minimal length, and all but the first occurrence are removed.  Everything is
-Spark SQL; only hashes travel until the texts are cut.
+minimal length, and all but the first occurrence are removed.  Shorter runs
+count if they have many words; each of these is a fingerprint of its own.
+Everything is Spark SQL; only hashes travel until the texts are cut.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ from fieldsurvey.llm.work_tables import WorkTables
 PAIR = 2
 
 
-def remove_repeated_runs(docs: DataFrame, run: int = 3) -> DataFrame:
-    """``docs`` without later occurrences of any ``run`` or more equal lines in a row.
+def remove_repeated_runs(docs: DataFrame, run: int = 3, words: int = 50) -> DataFrame:
+    """``docs`` without later occurrences of equal lines in a row, if they are many or long.
 
+    A run counts if it has at least ``run`` lines or more than ``words`` words.
     Lines count as equal if they differ in surrounding white space only; runs
     of blank lines alone are never removed.  Occurrences are ordered by
     ``doc_id`` (nulls first), then by line.  ``text`` holds what is left,
@@ -36,10 +38,11 @@ def remove_repeated_runs(docs: DataFrame, run: int = 3) -> DataFrame:
     identity = F.xxhash64("text")
     span = run - PAIR
     # Written first, so that lambdas below read the array instead of making it anew for every entry.
-    hashed = tables.keep(docs.select("doc_id", identity.alias("key"), F.expr(
-        "transform(split(text, '\\n', -1), l -> if(trim(both ' \\t\\r' from l) = '', 0L, xxhash64(trim(both ' \\t\\r' from l))))"
-    ).alias("h")).where(F.size("h") >= run))
-    pairs = tables.keep(hashed.select("doc_id", "key", "h", F.expr(
+    lines = tables.keep(docs.where("text <> ''").select("doc_id", identity.alias("key"), F.expr(
+        "transform(transform(split(text, '\\n', -1), l -> trim(both ' \\t\\r' from l)),"
+        " l -> if(l = '', struct(0L as h, 0 as n), struct(xxhash64(l) as h, size(split(l, '[ \\t\\r]+')) as n)))"
+    ).alias("l"))).select("doc_id", "key", F.col("l.h").alias("h"), F.col("l.n").alias("n"))
+    pairs = tables.keep(lines.where(F.size("h") >= run).select("doc_id", "key", "h", F.expr(
         f"transform(sequence(0, size(h) - {PAIR}), i -> struct(xxhash64(h[i], h[i + 1]) as f, i as at))"
     ).alias("g")))
     prints = pairs.select("doc_id", "key", "h", F.explode(F.expr(
@@ -54,16 +57,23 @@ def remove_repeated_runs(docs: DataFrame, run: int = 3) -> DataFrame:
     runs = prints.join(shared, "f").select("doc_id", "key", F.expr(
         f"explode(transform(sequence(0, greatest(size(near) - {run}, 0)), i -> struct(start + i as at, slice(near, i + 1, {run}) as lines)))"
     ).alias("r")).where("exists(r.lines, l -> l <> 0)")
-    runs = tables.keep(runs.select("doc_id", "key", F.col("r.at").alias("at"), F.xxhash64("r.lines").alias("w")).distinct())
+    runs = runs.select("doc_id", "key", F.col("r.at").alias("at"), F.lit(run).alias("size"), F.xxhash64("r.lines").alias("w"))
+    for size in range(1, run):
+        long = lines.where(F.size("h") >= size).select("doc_id", "key", F.explode(F.expr(
+            f"filter(transform(sequence(0, size(h) - {size}), i -> struct(i as at, xxhash64(slice(h, i + 1, {size})) as w,"
+            f" aggregate(slice(n, i + 1, {size}), 0, (a, b) -> a + b) as n)), r -> r.n > {words})"
+        )).alias("r"))
+        runs = runs.union(long.select("doc_id", "key", "r.at", F.lit(size).alias("size"), "r.w"))
+    runs = tables.keep(runs.distinct())
     first = tables.keep(
-        runs.groupBy("w").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "at")).alias("first"))
-        .where("n > 1").select("w", "first")
+        runs.groupBy("size", "w").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "at")).alias("first"))
+        .where("n > 1").select("size", "w", "first")
     )
-    later = runs.join(first, "w").where("struct(doc_id, key, at) <> first")
+    later = runs.join(first, ["size", "w"]).where("struct(doc_id, key, at) <> first")
     # A run that overlaps its own first occurrence leaves that one whole.
     same = "doc_id <=> first.doc_id and key = first.key"
     gone = later.select("doc_id", "key", F.explode(F.expr(
-        f"sequence(if({same}, greatest(at, first.at + {run}), at), at + {run} - 1)"
+        f"sequence(if({same}, greatest(at, first.at + size), at), at + size - 1)"
     )).alias("line"))
     gone = tables.result(gone.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("line")).alias("gone")))
 

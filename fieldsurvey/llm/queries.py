@@ -31,7 +31,7 @@ def _fold(parts: int) -> Column:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts without runs of three or more lines that occurred before, with what was taken."""
+    """Texts without runs of three or more lines, or of over 50 words, that occurred before, with what was taken."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_runs(docs).select("doc_id", "n_lines", "n_removed", "text")
 
