@@ -49,8 +49,9 @@ class WordTokenizer:
     """Token ids of whole texts, made once per distinct word.
 
     For a tokenizer that never joins characters across white space, nor a
-    letter with a digit or sign.  Words hold no such border, or they hold
-    characters beyond ASCII or an apostrophe, which the tokenizer itself splits.
+    letter with a digit or sign.  Words hold no such border, or they hold control
+    characters, characters beyond ASCII or an apostrophe, which are left to the
+    tokenizer itself.
     """
 
     def __init__(self, path: str) -> None:
@@ -67,7 +68,7 @@ class WordTokenizer:
     def _learn(self, keys: list[int], words: list[str]) -> None:
         rest = []
         for key, word in zip(keys, words):
-            if word.isascii() and "'" not in word:
+            if word.isascii() and word.isprintable() and "'" not in word:
                 self.known[key] = np.array([t.id for t in self.model.tokenize(word.lower())], np.uint32)
             else:
                 rest.append((key, word))
