@@ -135,14 +135,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cert
     def compare(key: tuple, theirs: pa.Table, ours: pa.Table) -> pa.Table:
         out = {"query_id": [], "id": [], "score": []}
         if theirs.num_rows and ours.num_rows:
-            ids, rows = ours["id"].to_numpy(), _matrix(ours["vector"].combine_chunks())
+            ours = ours.sort_by("id")
+            rows = _matrix(ours["vector"].combine_chunks())
+            ids, first = np.unique(ours["id"].to_numpy(), return_index=True)
             for query, vector in zip(theirs["id"].to_pylist(), _matrix(theirs["vector"].combine_chunks())):
-                far = np.sqrt(((rows - vector) ** 2).sum(1))
+                far = np.minimum.reduceat(np.sqrt(((rows - vector) ** 2).sum(1)), first)
                 far[ids == query] = np.inf
                 best = np.flatnonzero(far <= np.partition(far, min(k, len(far)) - 1)[min(k, len(far)) - 1])
                 best = best[np.isfinite(far[best])]
-                best = best[np.lexsort((ids[best], far[best]))]
-                best = best[np.sort(np.unique(ids[best], return_index=True)[1])][:k]
+                best = best[np.lexsort((ids[best], far[best]))][:k]
                 out["query_id"] += [query] * len(best)
                 out["id"] += ids[best].tolist()
                 out["score"] += far[best].tolist()
