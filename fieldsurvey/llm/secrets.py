@@ -2,7 +2,8 @@
 
 Known forms are matched by pattern.  Other keys have no form, but they are
 random, and text is not.  Every long string without white space is taken as a
-number in the encoding its characters fit (hexadecimal, base 32 or base 64)
+number in the encoding its characters fit (hexadecimal, base 32 or base 64),
+or is split at signs if it fits none, as paths with a key in them may do,
 and goes through three tests: chi-squared for a uniform alphabet, runs above
 and below the middle of the alphabet, and serial correlation.  A string counts
 as a secret if it passes them and ordinary text of its length would hardly be
@@ -83,6 +84,25 @@ def randomness(text: str) -> tuple[str, int, float] | None:
     return encoding, int((counts * (counts - 1)).sum() // 2), float(max(uniform, abs(runs - mean) / spread, abs(serial)))
 
 
+def possible_keys(text: str, start: int = 0) -> Iterator[tuple[int, int, tuple[str, int, float]]]:
+    """Begin, end and ``randomness`` of the strings in a run of key characters that may be keys.
+
+    A run with signs of both base 64 alphabets fits neither.  It is split at
+    the signs of one, where that finds nothing at those of the other, then at all.
+    """
+    parts = [(0, len(text))]
+    if set(text) & set("+/") and set(text) & set("-_"):
+        parts = [m.span() for signs in ("+/", "-_", "-_+/") for m in re.finditer(f"[^{signs}]{{{SHORTEST},}}", text)]
+    passed: list[tuple[int, int]] = []
+    for a, b in dict.fromkeys(parts):
+        if any(a < end and begin < b for begin, end in passed):
+            continue
+        if found := randomness(text[a:b]):
+            yield start + a, start + b, found
+            if found[2] < REJECT:
+                passed.append((a, b))
+
+
 def text_likeness(equal: np.ndarray, length: np.ndarray, squares: np.ndarray, cubes: np.ndarray) -> np.ndarray:
     """How likely ordinary text of a length has so few pairs of equal characters.
 
@@ -130,10 +150,9 @@ def secret_spans(docs: DataFrame, false_share: float = 0.05) -> DataFrame:
                 for a, b in hexes.get(row, ()):
                     spans.append((place(a), 2, place(a) + b - a, KINDS[2]))
                 for a, b in keys.get(row, ()):
-                    found = randomness(raw[a:b].decode())
-                    start = place(a)
-                    if found and not any(s[0] < start + b - a and start < s[2] for s in spans):
-                        tests.append((start, start + b - a, found[0], found[1], found[2]))
+                    for start, end, found in possible_keys(raw[a:b].decode(), place(a)):
+                        if not any(s[0] < end and start < s[2] for s in spans):
+                            tests.append((start, end, *found))
                 known.append([dict(zip(("start", "kind_order", "end", "kind"), s)) for s in sorted(spans)])
                 tried.append([dict(zip(("start", "end", "encoding", "equal", "worst"), t)) for t in tests])
             yield pa.record_batch([part.column("doc_id"), pa.array(known, SPANS), pa.array(tried, TESTS)], ["doc_id", "known", "tried"])
