@@ -368,8 +368,9 @@ def depth_month_points(spark: SparkSession, data_dir: str, variable: str = "wate
 
 
 def _values(c: CuratedTables, variable: str, below: float | None) -> DataFrame:
-    source = c.survey_collection_join if variable in schemas.COLLECTION_DEPTH_VARIABLES else c.survey_envmeas_join
-    return distributions.variable_values(source, variable, below=below)
+    if variable in schemas.COLLECTION_DEPTH_VARIABLES:
+        return distributions.variable_values(c.survey_collection_join, variable, "collection_global_id", below)
+    return distributions.variable_values(c.survey_envmeas_join, variable, "envmeas_global_id", below)
 
 
 def five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:

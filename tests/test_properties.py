@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from fieldsurvey.operators import distributions, ranking
 from fieldsurvey.plans import queries as Q
 from fieldsurvey.sources.tables import table_path
 
@@ -67,6 +69,15 @@ def test_kernel_density_matches_a_direct_sum(spark, small_dir):
         assert math.isclose(r["density"], direct, rel_tol=1e-9, abs_tol=1e-15)
 
 
+def test_kernel_density_spreads_a_hot_value_over_tasks(spark, monkeypatch):
+    sorted_rows, index = [], ranking.global_index
+    monkeypatch.setattr(ranking, "global_index", lambda *a, **k: sorted_rows.append(index(*a, **k)) or sorted_rows[-1])
+    values = spark.range(4000).selectExpr("cast(id as string) as key", "if(id % 10 = 0, id, -999) * 1.0D as value")
+    assert distributions.kernel_density(values).count() == 512
+    tasks = sorted_rows[0].groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in tasks) < 2000
+
+
 def test_approximate_quartiles_are_within_rank_error(spark, data_dir):
     rows = Q.survey_envmeas_join(spark, data_dir).where(
         "site_id IS NOT NULL AND water_temp IS NOT NULL"
