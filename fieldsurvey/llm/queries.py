@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldsurvey.llm.bpe import decode_documents, encode_documents
 from fieldsurvey.llm.byte_dedup import remove_repeated_bytes
 from fieldsurvey.llm.decontaminate import benchmark_passages
 from fieldsurvey.llm.line_dedup import remove_repeated_runs
 from fieldsurvey.llm.neighbours import nearest_neighbours
 from fieldsurvey.llm.ngram_join import similar_documents
 from fieldsurvey.llm.packing import pack_documents
+from fieldsurvey.llm.periodic_runs import collapse_runs
 from fieldsurvey.llm.quality import quality_score
 from fieldsurvey.llm.secrets import secret_spans
 from fieldsurvey.llm.sharding import shuffle_into_shards
@@ -102,3 +104,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = nearest_neighbours(vectors, vectors.where("id % 100 = 0"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of every text's token ids, and the digest of what they decode to."""
+    return decode_documents(encode_documents(_table(spark, folder, "documents"))).select(
+        "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per text its periodic runs, the one with most periods, and the digest of what is left of it."""
+    top = "aggregate(runs, runs[0], (best, r) -> if(r.length * best.period > best.length * r.period, r, best))"
+    found = collapse_runs(docs).withColumn("top", F.expr(f"if(size(runs) > 0, {top}, null)"))
+    listed = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\\n')), '')"
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("(1000 * top.length) div top.period").alias("exponent_milli"),
+        F.sha2(F.expr(listed), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )

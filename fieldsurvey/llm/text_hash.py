@@ -129,6 +129,27 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.searchsorted(np.concatenate(places), at)
 
 
+def word_places(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first byte and end of every word of the rows that begin at ``at``; capitals differ from small letters."""
+    space = CASED_CODES[data] == 0
+    first = np.zeros(len(data) + 1, bool)
+    first[at] = True
+    hashes, begins, ends, lo = [], [], [], 0
+    while lo < len(data):
+        hi = _cut(space, lo)
+        inside = np.concatenate([[False], ~space[lo:hi], [False]])
+        edge = first[lo:hi + 1]
+        starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
+        if len(starts):
+            hashes.append(run_hashes(CASED_CODES[data[lo:hi]], starts))
+            begins.append(starts + lo)
+            ends.append(np.flatnonzero(inside[:-1] & (~inside[1:] | edge)) + lo)
+        lo = hi
+    if not hashes:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(begins), np.concatenate(ends)
+
+
 def shingle_hashes(words: np.ndarray, at: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``width`` words, row by row, and where those of each row begin.
 
