@@ -16,12 +16,12 @@ does one copy of each, to be compared with them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsurvey.llm.bit_table import bit_table, may_hold
@@ -127,6 +127,23 @@ def _surroundings(texts: DataFrame, wanted: DataFrame, width: int, group: int, o
     return texts.mapInArrow(cut, "key long, n_bytes long, place long, before int, near binary")
 
 
+def _near_repeats(groups: DataFrame, again: DataFrame, column: str) -> DataFrame:
+    """Rows whose hash in ``column`` may be repeated; the others needn't be shuffled."""
+    return groups.where(_may_be_among(groups.sparkSession, again)(column))
+
+
+def _may_be_among(spark: SparkSession, ids: DataFrame) -> Callable[[str], Column]:
+    """A condition that is true for all ``ids`` and few others, and false for null."""
+    table = spark.sparkContext.broadcast(bit_table(ids))
+
+    @F.arrow_udf("boolean")
+    def known(column: pa.Array) -> pa.Array:
+        held = may_hold(table.value, column.fill_null(0).to_numpy(zero_copy_only=False))
+        return pa.array(held & column.is_valid().to_numpy(zero_copy_only=False))
+
+    return known
+
+
 def _string_groups(places: DataFrame, width: int, group: int, size: int) -> DataFrame:
     """Hashes of what ``size`` neighbouring strings span and have in common.
 
@@ -166,9 +183,17 @@ def _string_groups(places: DataFrame, width: int, group: int, size: int) -> Data
     )
 
 
-def _without(docs: DataFrame) -> DataFrame:
+def _by_key(batches: Iterator[pa.RecordBatch], listed: Broadcast, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """Rows whose key may be listed, or the others."""
+    for batch in batches:
+        yield batch.filter(pa.array(may_hold(listed.value, batch.column("key").to_numpy()) == wanted))
+
+
+def _without(docs: DataFrame, others: Broadcast | None = None) -> DataFrame:
+    """Cut the spans in ``gone`` out of the texts, leaving out rows with a key in ``others``."""
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "text"):
+        for part in slices(_by_key(batches, others, False) if others else batches, "text"):
             runs, kept = [], []
             for text, gone in zip(part.column("text"), part.column("gone").to_pylist()):
                 text, own, left, at = text.as_py().encode(), [], [], 0
@@ -187,7 +212,7 @@ def _without(docs: DataFrame) -> DataFrame:
                 "removed": pa.array(runs, pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))), "kept": pa.array(kept, pa.binary()),
             })
 
-    return docs.select("doc_id", "n_bytes", "text", "gone").mapInArrow(
+    return docs.select("doc_id", "n_bytes", "text", "gone", "key").mapInArrow(
         cut, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary"
     )
 
@@ -219,17 +244,24 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
     one_of = docs.sparkSession.sparkContext.broadcast(bit_table(equal.select("row")))
     gone = [equal.where("n > 1").select("key", "n_bytes", F.lit(0).cast("long").alias("start"), F.col("n_bytes").alias("end"))]
 
-    size, places, groups = group, None, _shared_anchors(texts, width, group, one_of)
+    size, places, rest, groups = group, None, None, _shared_anchors(texts, width, group, one_of)
     while True:
         groups = tables.keep(groups)
-        again = tables.keep(_repeated(groups.select(F.explode(F.array("common", "span")))))
-        if size > 1:
-            groups = groups.join(again.toDF("common"), "common", "left_semi")
-        found = groups.join(again.toDF("span").withColumn("whole", F.lit(True)), "span", "left")
-        found = tables.keep(found)
-        gone.append(found.where("whole").select("key", "n_bytes", "start", "end"))
+        if rest:
+            tables.release(rest)
+        # Single strings span no more than they have in common.
+        hashes = groups.select("span") if size == 1 else groups.select(F.explode(F.array("common", "span")))
+        again = tables.keep(_repeated(hashes))
+        near = _near_repeats(groups, again, "span" if size == 1 else "common")
         if size == 1:
+            found = near.select("span", "key", "n_bytes", "start", "end").join(again.toDF("span"), "span", "left_semi")
+            gone.append(tables.keep(found.drop("span")))
+            tables.release(groups, again)
             break
+        near = near.join(again.toDF("common"), "common", "left_semi")
+        found = tables.keep(near.join(again.toDF("span").withColumn("whole", F.lit(True)), "span", "left"))
+        tables.release(groups, again)
+        gone.append(tables.keep(found.where("whole").select("key", "n_bytes", "start", "end")))
         # One of the places with a repeated span goes on too where others may share a part of it.
         rest = found.where("whole is null").select("key", "n_bytes", "place", "first", "common")
         one = found.where("whole").groupBy("span", "first", "common").agg(F.min(F.struct("key", "n_bytes", "place")).alias("p"))
@@ -237,14 +269,19 @@ def remove_repeated_bytes(docs: DataFrame, width: int = 400) -> DataFrame:
         rest = tables.keep(
             rest.drop("common").union(one).groupBy("key", "n_bytes", "place").agg(F.collect_set("first").alias("groups"))
         )
+        tables.release(found)
         if places is None:
             places = tables.keep(_surroundings(texts, rest, width, group, one_of))
         size //= SPLIT
         groups = _string_groups(places.join(rest, ["key", "n_bytes", "place"]).withColumn("groups", F.expr(
             f"flatten(transform(groups, g -> sequence(g, g + {size * (SPLIT - 1)}, {size})))"
         )), width, group, size)
+    tables.release(rest, places)
     spans = gone[0]
     for more in gone[1:]:
         spans = spans.union(more)
-    spans = spans.groupBy("key", "n_bytes").agg(F.collect_set(F.struct("start", "end")).alias("gone"))
-    return tables.result(_without(docs.join(spans, ["key", "n_bytes"], "left")))
+    spans = tables.keep(spans.groupBy("key", "n_bytes").agg(F.collect_set(F.struct("start", "end")).alias("gone")))
+    # Only texts with repeats are shuffled.  Each task runs one Python worker at a time, which keeps executors small.
+    listed = docs.sparkSession.sparkContext.broadcast(bit_table(spans.select("key")))
+    left = docs.mapInArrow(lambda batches: _by_key(batches, listed, True), docs.schema).join(spans, ["key", "n_bytes"], "left")
+    return tables.result(_without(left).union(_without(docs.withColumn("gone", F.lit(None).cast(spans.schema["gone"].dataType)), listed)))

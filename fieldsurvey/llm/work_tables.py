@@ -19,12 +19,22 @@ class WorkTables:
         ship_library(spark)
         checkpoint_dir(spark)
         self.spark, self.folder, self.count = spark, work_dir(spark, purpose), 0
+        self.kept: list[tuple[DataFrame, str]] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
         self.count += 1
         path = f"{self.folder}/{self.count}"
         df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self.kept.append((out, path))
+        return out
+
+    def release(self, *done: DataFrame) -> None:
+        """Remove tables that ``keep`` returned and nothing reads any more."""
+        for out, path in self.kept:
+            if any(out is table for table in done):
+                self._delete(path)
+        self.kept = [(out, path) for out, path in self.kept if not any(out is table for table in done)]
 
     def result(self, df: DataFrame) -> DataFrame:
         out = df.checkpoint()
@@ -33,5 +43,8 @@ class WorkTables:
 
     def drop(self) -> None:
         """Remove the folder that this run made."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        self._delete(self.folder)
+
+    def _delete(self, folder: str) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
