@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from fieldsurvey import schemas
 from fieldsurvey.functions import columns as X
 from fieldsurvey.operators.cohorts import drop_soft_deleted, require_complete
-from fieldsurvey.operators.ranking import global_index
+from fieldsurvey.operators.ranking import dense_numbers
 
 REGISTRY_ATTRS = ["general_location_name", "project_ids", "system_type", "watershed_code", "lon", "lat"]
 
 
-def dense_ids(df: DataFrame, prefix: str, order: Sequence[str], col: str = "id") -> DataFrame:
-    """Number rows ``<prefix>1, <prefix>2, ...`` in ``order`` without a single-task window."""
-    ordered = [F.col(c).asc_nulls_first() for c in order]
-    indexed = global_index(df, ordered, idx_col="_row")
-    return indexed.withColumn(col, F.concat(F.lit(prefix), (F.col("_row") + 1).cast("string"))).drop("_row")
+def dense_ids(df: DataFrame, prefix: str) -> DataFrame:
+    """Give distinct rows an ``id``: ``<prefix>1, <prefix>2, ...``, without a single-task window."""
+    return dense_numbers(df, "id").withColumn("id", F.concat(F.lit(prefix), F.col("id").cast("string")))
 
 
 def registered_coverage(records: DataFrame, sites: DataFrame) -> DataFrame:
@@ -65,7 +63,7 @@ def adhoc_places(
 def adhoc_sites(records: DataFrame) -> DataFrame:
     """Ad hoc places numbered ``o1, o2, ...``."""
     places = adhoc_places(records)
-    return dense_ids(places, "o", ["general_location_name", "project_ids", "lon", "lat"]).select(
+    return dense_ids(places, "o").select(
         *schemas.SITE_INVENTORY
     )
 
@@ -75,8 +73,8 @@ def site_inventory(records: DataFrame, sites: DataFrame, with_ids: bool = True)
     part1 = registered_coverage(records, sites)
     part2 = adhoc_places(records)
     if with_ids:
-        part1 = dense_ids(part1, "s", ["site_id"])
-        part2 = dense_ids(part2, "o", ["general_location_name", "project_ids", "lon", "lat"])
+        part1 = dense_ids(part1, "s")
+        part2 = dense_ids(part2, "o")
         return part1.select(*schemas.SITE_INVENTORY).unionByName(part2.select(*schemas.SITE_INVENTORY))
     cols = [c for c in schemas.SITE_INVENTORY if c != "id"]
     return part1.select(*cols).unionByName(part2.select(*cols))
@@ -120,7 +118,7 @@ def filter_cohort(filter_join: DataFrame, ftype: str = "nitex") -> DataFrame:
 
 
 def subcore_cohort(subcore_join: DataFrame) -> DataFrame:
-    return require_complete(subcore_join, ["sample_global_id", "survey_global_id", "collection_global_id"])
+    return require_complete(subcore_join, ["survey_global_id", "collection_global_id"])
 
 
 # ---------------------------------------------------------------------------

@@ -29,27 +29,30 @@ def validate_layer(df: DataFrame, layer: Layer) -> None:
         )
 
 
-def current_versions(df: DataFrame, layer: Layer) -> DataFrame:
+def current_versions(df: DataFrame, layer: Layer, settle_ties: bool = True) -> DataFrame:
     """Blanks to null, then one row per GlobalID: the one edited last.
 
     Exact repeats collapse; versions tied on edit time are broken by
     ``objectid`` (highest first) and then by the remaining columns in layer
     order (smallest first, nulls last), so the pick is the same in every run
-    and on any partitioning.
+    and on any partitioning.  Without ``settle_ties`` any version that ties on
+    edit time and ``objectid`` may be picked, and only columns that are used
+    later are read.
     """
     df = X.blank_to_null(df)
-    return df.withColumn("_rn", F.row_number().over(version_order(df, layer))).where(
+    return df.withColumn("_rn", F.row_number().over(version_order(df, layer, settle_ties))).where(
         F.col("_rn") == 1
     ).drop("_rn")
 
 
-def version_order(df: DataFrame, layer: Layer) -> Window:
+def version_order(df: DataFrame, layer: Layer, settle_ties: bool = True) -> Window:
     """Window over one GlobalID, latest version first (see :func:`current_versions`)."""
     order = [F.col(layer.edit_col).desc_nulls_last()]
     if "objectid" in df.columns:
         order.append(F.col("objectid").desc_nulls_last())
-    rest = [c for c in layer.columns if c not in (layer.key, layer.edit_col) and c in df.columns]
-    order += [F.col(c).asc_nulls_last() for c in rest]
+    if settle_ties:
+        rest = [c for c in layer.columns if c not in (layer.key, layer.edit_col) and c in df.columns]
+        order += [F.col(c).asc_nulls_last() for c in rest]
     return Window.partitionBy(layer.key).orderBy(*order)
 
 
@@ -70,10 +73,10 @@ def drop_all_blank(df: DataFrame, cols: Iterable[str]) -> DataFrame:
 SURVEY_EXTRA = ["x", "y", "gps_cap_alt", "gps_cap_horacc", "gps_cap_vertacc"]
 
 
-def normalize_survey_full(raw: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_survey_full(raw: DataFrame, strict: bool = True, settle_ties: bool = True) -> DataFrame:
     """Cleaned visits with the 49 columns the joins see (the written table drops five)."""
     validate_layer(raw, schemas.SURVEY)
-    cur = current_versions(raw, schemas.SURVEY)
+    cur = current_versions(raw, schemas.SURVEY, settle_ties)
     ts = X.parse_timestamp("survey_datetime", strict, what="survey layer column survey_datetime")
     cur = cur.withColumn("survey_datetime", ts)
     derived = {
@@ -92,27 +95,27 @@ def normalize_survey(raw: DataFrame, strict: bool = True) -> DataFrame:
     return normalize_survey_full(raw, strict).select(*schemas.SURVEY_OUT)
 
 
-def normalize_layer(raw: DataFrame, layer: Layer) -> DataFrame:
+def normalize_layer(raw: DataFrame, layer: Layer, settle_ties: bool = True) -> DataFrame:
     """Current versions of a child layer, blanks as nulls, without objectid."""
     validate_layer(raw, layer)
-    return current_versions(raw, layer).select(*layer.columns)
+    return current_versions(raw, layer, settle_ties).select(*layer.columns)
 
 
-def normalize_crew(raw: DataFrame) -> DataFrame:
-    return normalize_layer(raw, schemas.CREW)
+def normalize_crew(raw: DataFrame, settle_ties: bool = True) -> DataFrame:
+    return normalize_layer(raw, schemas.CREW, settle_ties)
 
 
-def normalize_envmeas(raw: DataFrame) -> DataFrame:
-    return normalize_layer(raw, schemas.ENVMEAS)
+def normalize_envmeas(raw: DataFrame, settle_ties: bool = True) -> DataFrame:
+    return normalize_layer(raw, schemas.ENVMEAS, settle_ties)
 
 
-def normalize_collection(raw: DataFrame) -> DataFrame:
-    return normalize_layer(raw, schemas.COLLECTION)
+def normalize_collection(raw: DataFrame, settle_ties: bool = True) -> DataFrame:
+    return normalize_layer(raw, schemas.COLLECTION, settle_ties)
 
 
-def normalize_filter(raw: DataFrame, strict: bool = True) -> DataFrame:
+def normalize_filter(raw: DataFrame, strict: bool = True, settle_ties: bool = True) -> DataFrame:
     """Current filters with a lower-cased type and a parsed filter time."""
-    out = normalize_layer(raw, schemas.FILTER)
+    out = normalize_layer(raw, schemas.FILTER, settle_ties)
     return out.withColumns({
         "filter_type": F.lower("filter_type"),
         "filter_datetime": X.parse_timestamp(
@@ -197,14 +200,20 @@ def subcore_ids(expanded: DataFrame, pos_col: str = "_pos") -> DataFrame:
     ).drop("_i", pos_col)
 
 
-def clean_subcore_join(collection_visit: DataFrame) -> DataFrame:
-    """One row per subcore of sediment cores with ``subcores_taken`` exactly ``yes``."""
+def subcores(collection_visit: DataFrame) -> DataFrame:
+    """One row per subcore of sediment cores with ``subcores_taken`` exactly ``yes``, and its copy number ``_pos``.
+
+    ``sample_global_id`` is the core's id, to count subcores without numbering them.
+    """
     cores = collection_visit.where(
         (F.col("collection_type") == "sed_sample") & (F.col("subcores_taken") == "yes")
-    )
-    cols = [c for c in schemas.SUBCORE_JOIN if c != "sample_global_id"]
-    expanded = repeat_rows(cores.select(*cols), "number_subcores")
-    return subcore_ids(expanded).select(*schemas.SUBCORE_JOIN)
+    ).withColumn("sample_global_id", F.col("collection_global_id"))
+    return repeat_rows(cores.select(*schemas.SUBCORE_JOIN), "number_subcores")
+
+
+def clean_subcore_join(collection_visit: DataFrame) -> DataFrame:
+    """All subcores with a sample id of their own (see :func:`subcore_ids`)."""
+    return subcore_ids(subcores(collection_visit)).select(*schemas.SUBCORE_JOIN)
 
 
 def sort_chronological(df: DataFrame, extra: Iterable[str] = (), key: str | None = None) -> DataFrame:
@@ -224,11 +233,13 @@ class CuratedTables:
     ``layers`` maps layer names (survey, crew, envmeas, collection, filter)
     to raw DataFrames.  Each table is built on first use; the subcore table
     is the only one whose construction runs a job (its whole-table numbering).
+    ``settle_ties`` is that of :func:`current_versions`.
     """
 
-    def __init__(self, layers: Mapping[str, DataFrame], strict: bool = True):
+    def __init__(self, layers: Mapping[str, DataFrame], strict: bool = True, settle_ties: bool = True):
         self.layers = layers
         self.strict = strict
+        self.settle_ties = settle_ties
 
     def validate(self) -> None:
         for name, layer in schemas.LAYERS.items():
@@ -238,7 +249,7 @@ class CuratedTables:
 
     @cached_property
     def survey_full(self) -> DataFrame:
-        return normalize_survey_full(self.layers["survey"], self.strict)
+        return normalize_survey_full(self.layers["survey"], self.strict, self.settle_ties)
 
     @cached_property
     def normalize_survey(self) -> DataFrame:
@@ -246,19 +257,19 @@ class CuratedTables:
 
     @cached_property
     def normalize_crew(self) -> DataFrame:
-        return normalize_crew(self.layers["crew"])
+        return normalize_crew(self.layers["crew"], self.settle_ties)
 
     @cached_property
     def normalize_envmeas(self) -> DataFrame:
-        return normalize_envmeas(self.layers["envmeas"])
+        return normalize_envmeas(self.layers["envmeas"], self.settle_ties)
 
     @cached_property
     def normalize_collection(self) -> DataFrame:
-        return normalize_collection(self.layers["collection"])
+        return normalize_collection(self.layers["collection"], self.settle_ties)
 
     @cached_property
     def normalize_filter(self) -> DataFrame:
-        return normalize_filter(self.layers["filter"], self.strict)
+        return normalize_filter(self.layers["filter"], self.strict, self.settle_ties)
 
     @cached_property
     def survey_crew_join(self) -> DataFrame:
@@ -280,6 +291,10 @@ class CuratedTables:
     def clean_filter_join(self) -> DataFrame:
         return clean_filter_join(self.normalize_filter, self.normalize_collection, self.survey_full)
 
+    @cached_property
+    def subcores(self) -> DataFrame:
+        return subcores(self.collection_visit).select(*schemas.SUBCORE_JOIN)
+
     @cached_property
     def clean_subcore_join(self) -> DataFrame:
         return clean_subcore_join(self.collection_visit)

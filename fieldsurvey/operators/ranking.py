@@ -2,7 +2,8 @@
 
 A window without ``partitionBy`` sends every row to one task, and Spark's
 exact ``percentile`` keeps each group's values in one task's memory.  Both
-break when one group holds a large share of the rows.  Here the rows are
+break when one group holds a large share of the rows.  Quantiles come from
+counts per distinct value instead.  To number rows in a given order, they are
 range-partitioned on the sort key (sampling splits hot ranges), sorted
 within each partition and checkpointed to shared storage, so partition
 contents are fixed.  A row's global position is then the number of rows in
@@ -13,11 +14,12 @@ partition travels to the driver-free offset table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fieldsurvey.runtime import bounded_broadcast, checkpoint_dir
+from fieldsurvey.runtime import checkpoint_dir
 
 
 def _partition_count(df: DataFrame, partitions: int | None) -> int:
@@ -65,82 +67,76 @@ def global_index(
     )
 
 
-def _group_key(cols: Sequence[str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in cols]
+def _range_of(value: Column) -> Column:
+    """An integer that never falls as ``value`` rises: 256 steps per doubling, so few values share one."""
+    size = F.floor(F.least(F.greatest(F.log2(F.abs(value)), F.lit(-1100.0)), F.lit(1100.0)) * 256).cast("int") + 300_000
+    return F.when(value == 0, 0).when(F.isnan(value), 1_000_000).when(value > 0, size).otherwise(-size)
 
 
-def indexed_values(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    tiebreak: Sequence[str] = (),
-) -> DataFrame:
-    """Non-null values sorted by group then value, with global position ``_idx``.
+def join_groups(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join one row per group to the group's rows, a null key matching a null key."""
+    renamed = stats.withColumnsRenamed({c: f"_s_{c}" for c in keys})
+    same = reduce(Column.__and__, [rows[c].eqNullSafe(renamed[f"_s_{c}"]) for c in keys])
+    return rows.join(renamed, same).drop(*[f"_s_{c}" for c in keys])
 
-    ``tiebreak`` columns spread equal values over several partitions so that
-    a value shared by many rows cannot fill one task.
-    """
-    cols = list(group_cols) + [value_col]
-    base = df.where(F.col(value_col).isNotNull())
-    if tiebreak:
-        base = base.withColumn("_tb", F.xxhash64(*[F.col(c) for c in tiebreak]))
-    else:
-        base = base.withColumn("_tb", F.lit(0).cast("long"))
-    base = base.select(*cols, "_tb")
-    order = _group_key(group_cols) + [F.col(value_col).asc(), F.col("_tb").asc()]
-    return global_index(base, order).drop("_tb")
-
-
-def quantiles_from_index(
-    indexed: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: dict[str, float],
-) -> DataFrame:
-    """Exact quantiles (linear interpolation at ``1 + (n - 1) p``) per group.
 
-    Returns the group columns, ``n`` and one column per entry of ``probs``.
+def value_ranks(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+    """Distinct non-null values per group: ``count``, ``before`` (smaller ones) and ``n`` (all of the group).
+
+    Equal values are counted before anything is shuffled, so one that most rows
+    share is a single row.  A group's values are ranked by range of values, and
+    only the counts per range come together.
     """
-    group_cols = list(group_cols)
-    stats = indexed.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.min("_idx").alias("_start")
+    keys = list(group_cols)
+    counted = (
+        df.where(F.col(value_col).isNotNull()).groupBy(*keys, value_col).agg(F.count(F.lit(1)).alias("count"))
+        .withColumn("_range", _range_of(F.col(value_col)))
     )
-    targets = stats.select(
-        *group_cols, "n", "_start",
-        F.explode(F.array(*[
-            F.struct(F.lit(name).alias("p_name"), F.lit(float(p)).alias("p"))
-            for name, p in probs.items()
-        ])).alias("_t"),
-    ).select(
-        *group_cols, "n", "_start", F.col("_t.p_name").alias("p_name"), F.col("_t.p").alias("p"),
+    below = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counted.groupBy(*keys, "_range").agg(F.sum("count").alias("_held")).select(
+        *keys, "_range", F.coalesce(F.sum("_held").over(below), F.lit(0)).alias("_below"),
+        F.sum("_held").over(Window.partitionBy(*keys)).alias("n"),
     )
-    h = F.lit(1.0) + (F.col("n") - F.lit(1)).cast("double") * F.col("p")
-    targets = targets.withColumns({
-        "_lo": F.col("_start") + F.floor(h).cast("long") - F.lit(1),
-        "_hi": F.col("_start") + F.ceil(h).cast("long") - F.lit(1),
-        "_frac": h - F.floor(h),
-    })
-    needed = targets.select(F.explode(F.array("_lo", "_hi")).alias("_idx")).distinct()
-    picked = indexed.join(bounded_broadcast(needed), "_idx").select("_idx", value_col)
-    lo = picked.select(F.col("_idx").alias("_lo"), F.col(value_col).alias("_vlo"))
-    hi = picked.select(F.col("_idx").alias("_hi"), F.col(value_col).alias("_vhi"))
-    q = (
-        targets.join(lo, "_lo").join(hi, "_hi")
-        .withColumn("_q", F.col("_vlo") + F.col("_frac") * (F.col("_vhi") - F.col("_vlo")))
+    within = Window.partitionBy(*keys, "_range").orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counted.withColumn("_smaller", F.coalesce(F.sum("count").over(within), F.lit(0)))
+    return join_groups(ranked, ranges, [*keys, "_range"]).select(
+        *keys, value_col, "count", (F.col("_below") + F.col("_smaller")).alias("before"), "n"
     )
-    out = q.groupBy(*group_cols, "n").agg(*[
-        F.max(F.when(F.col("p_name") == name, F.col("_q"))).alias(name) for name in probs
-    ])
-    return out
 
 
-def exact_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: dict[str, float],
-    tiebreak: Sequence[str] = (),
-) -> DataFrame:
-    """Exact, interpolated quantiles of ``value_col`` per group, memory-bounded per task."""
-    indexed = indexed_values(df, group_cols, value_col, tiebreak)
-    return quantiles_from_index(indexed, group_cols, value_col, probs)
+def quantiles(ranks: DataFrame, group_cols: Sequence[str], value_col: str, probs: dict[str, float]) -> DataFrame:
+    """Exact quantiles (linear interpolation at ``1 + (n - 1) p``) from :func:`value_ranks`.
+
+    Returns the group columns, ``n`` and one column per entry of ``probs``.
+    """
+    found, out = [], []
+    for name, p in probs.items():
+        place = F.lit(1.0) + (F.col("n") - 1).cast("double") * F.lit(float(p))
+        for end, rank in (("lo", F.floor(place)), ("hi", F.ceil(place))):
+            holds = (F.col("before") < rank) & (rank <= F.col("before") + F.col("count"))
+            found.append(F.max(F.when(holds, F.col(value_col))).alias(f"_{end}_{name}"))
+        low, high = F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        out.append((low + (place - F.floor(place)) * (high - low)).alias(name))
+    return ranks.groupBy(*group_cols, "n").agg(*found).select(*group_cols, "n", *out)
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: dict[str, float]) -> DataFrame:
+    """Exact, interpolated quantiles of ``value_col`` per group."""
+    return quantiles(value_ranks(df, group_cols, value_col), group_cols, value_col, probs)
+
+
+def dense_numbers(df: DataFrame, col: str) -> DataFrame:
+    """Number distinct rows 1, 2, ... in an order that their hash sets.
+
+    Rows are numbered within 1,024 parts, whose sizes then shift the numbers.
+    """
+    key = F.xxhash64(*df.columns)
+    parts = df.withColumns({"_key": key, "_part": F.shiftright(key, 54)})
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = parts.groupBy("_part").agg(F.count(F.lit(1)).alias("_size")).select(
+        "_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy("_part").orderBy("_key", *df.columns))
+    return parts.withColumn("_within", within).join(F.broadcast(sizes), "_part").select(
+        *df.columns, (F.col("_before") + F.col("_within")).alias(col)
+    )

@@ -61,6 +61,16 @@ def _write_all(writes: Mapping[str, Callable[[], None]]) -> None:
         future.result()
 
 
+def store_layers(spark: SparkSession, layers: Mapping[str, DataFrame], paths: Mapping[str, str]) -> curate.CuratedTables:
+    """Clean each layer once into ``paths``; the curated tables of these copies."""
+    built = curate.CuratedTables(layers)
+    _write_all({
+        name: (lambda n=name: built.table(n).write.mode("overwrite").parquet(paths[n]))
+        for name in curate.NORMALIZED_TABLES
+    })
+    return curate.from_normalized({name: spark.read.parquet(paths[name]) for name in curate.NORMALIZED_TABLES})
+
+
 def write_curated(
     spark: SparkSession,
     layers: Mapping[str, DataFrame],
@@ -77,16 +87,11 @@ def write_curated(
     concurrently.
     """
     names = list(names or schemas.CURATED_TABLES)
-    built = curate.CuratedTables(layers)
     scratch = runtime.work_dir(spark, "normalized")
     paths = {
         name: path_of(name) if name in names else f"{scratch}/{name}" for name in curate.NORMALIZED_TABLES
     }
-    _write_all({
-        name: (lambda n=name: built.table(n).write.mode("overwrite").parquet(paths[n]))
-        for name in curate.NORMALIZED_TABLES
-    })
-    stored = curate.from_normalized({n: spark.read.parquet(p) for n, p in paths.items()})
+    stored = store_layers(spark, layers, paths)
     joined = [name for name in curate.JOINED_TABLES if name in names]
     _write_all({
         name: (lambda n=name: stored.table(n).write.mode("overwrite").parquet(path_of(n)))

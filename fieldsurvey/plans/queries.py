@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from fieldsurvey import schemas
 from fieldsurvey.operators import cohorts, counts, coverage, distributions, taxa
-from fieldsurvey.operators.curate import CuratedTables, version_order
+from fieldsurvey.operators.curate import NORMALIZED_TABLES, CuratedTables, version_order
+from fieldsurvey.plans.jobs import store_layers
+from fieldsurvey.runtime import remove_made, work_dir
 from fieldsurvey.sources.tables import LandedLayers, read_site_registry, read_table
 
 
@@ -25,9 +27,15 @@ def curated(spark: SparkSession, data_dir: str, strict: bool = True) -> CuratedT
 
     An analysis reads only the layers and columns that it needs, so it runs
     without the others and faults in them don't touch it.  ``strict=False``
-    turns unparseable times into nulls.
+    turns unparseable times into nulls.  Of record versions that tie on edit
+    time and object id, any may count.
     """
-    return CuratedTables(LandedLayers(spark, data_dir), strict)
+    return CuratedTables(LandedLayers(spark, data_dir), strict, settle_ties=False)
+
+
+def whole_tables(spark: SparkSession, data_dir: str) -> CuratedTables:
+    """As :func:`curated`, for results that hold all columns: tied versions are settled by them."""
+    return CuratedTables(LandedLayers(spark, data_dir))
 
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,43 +49,43 @@ def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current visits with parsed time, date parts, decoded projects, system code, coordinates."""
-    return curated(spark, data_dir).normalize_survey
+    return whole_tables(spark, data_dir).normalize_survey
 
 
 def normalize_crew(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).normalize_crew
+    return whole_tables(spark, data_dir).normalize_crew
 
 
 def normalize_envmeas(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).normalize_envmeas
+    return whole_tables(spark, data_dir).normalize_envmeas
 
 
 def normalize_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).normalize_collection
+    return whole_tables(spark, data_dir).normalize_collection
 
 
 def normalize_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).normalize_filter
+    return whole_tables(spark, data_dir).normalize_filter
 
 
 def survey_crew_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).survey_crew_join
+    return whole_tables(spark, data_dir).survey_crew_join
 
 
 def survey_envmeas_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).survey_envmeas_join
+    return whole_tables(spark, data_dir).survey_envmeas_join
 
 
 def survey_collection_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).survey_collection_join
+    return whole_tables(spark, data_dir).survey_collection_join
 
 
 def clean_filter_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).clean_filter_join
+    return whole_tables(spark, data_dir).clean_filter_join
 
 
 def clean_subcore_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return curated(spark, data_dir).clean_subcore_join
+    return whole_tables(spark, data_dir).clean_subcore_join
 
 
 def latest_visit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +270,7 @@ def filter_type_sites(spark: SparkSession, data_dir: str, ftype: str = "nitex")
 
 def subcore_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated(spark, data_dir)
-    return coverage.site_inventory(coverage.subcore_cohort(c.clean_subcore_join), _sites(spark, data_dir))
+    return coverage.site_inventory(coverage.subcore_cohort(c.subcores), _sites(spark, data_dir))
 
 
 def site_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +290,7 @@ def survey_coverage_pct(spark: SparkSession, data_dir: str) -> DataFrame:
         "envmeas": c.survey_envmeas_join,
         "collection": c.survey_collection_join,
         "filter": c.clean_filter_join,
-        "subcore": c.clean_subcore_join,
+        "subcore": c.subcores,
     }
     return coverage.survey_coverage_pct(children, c.normalize_survey)
 
@@ -304,12 +312,21 @@ BLANK_CHECKS = [
 
 def blank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     c = curated(spark, data_dir)
-    tables = {name: c.table(name) for name in {t for t, _ in BLANK_CHECKS}}
+    tables = {name: c.subcores if name == "clean_subcore_join" else c.table(name) for name in {t for t, _ in BLANK_CHECKS}}
     return coverage.blank_counts(tables, BLANK_CHECKS)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return coverage.table_profile(curated(spark, data_dir).all())
+    """Rows and filled cells of every column of the ten cleaned tables.
+
+    Each layer is cleaned once, into a folder that is removed at the end.
+    """
+    folder = work_dir(spark, "profile")
+    stored = store_layers(spark, LandedLayers(spark, data_dir), {name: f"{folder}/{name}" for name in NORMALIZED_TABLES})
+    tables = {name: stored.subcores if name == "clean_subcore_join" else stored.table(name) for name in schemas.CURATED_TABLES}
+    profile = coverage.table_profile(tables).checkpoint()
+    remove_made(spark, folder)
+    return profile
 
 
 def site_bounding_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,8 +386,8 @@ def depth_month_points(spark: SparkSession, data_dir: str, variable: str = "wate
 
 def _values(c: CuratedTables, variable: str, below: float | None) -> DataFrame:
     if variable in schemas.COLLECTION_DEPTH_VARIABLES:
-        return distributions.variable_values(c.survey_collection_join, variable, "collection_global_id", below)
-    return distributions.variable_values(c.survey_envmeas_join, variable, "envmeas_global_id", below)
+        return distributions.variable_values(c.survey_collection_join, variable, below)
+    return distributions.variable_values(c.survey_envmeas_join, variable, below)
 
 
 def five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:

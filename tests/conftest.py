@@ -55,6 +55,32 @@ def odd_dir() -> str:
     return path
 
 
+@pytest.fixture(scope="session")
+def settled_dir(odd_dir, tmp_path_factory) -> str:
+    """The odd set without versions of a record that tie on edit time and object id.
+
+    Analyses may count any of these, so only sets without them have one right answer.
+    """
+    import duckdb
+
+    from fieldsurvey.schemas import LAYERS
+
+    folder = tmp_path_factory.mktemp("settled")
+    layers = {f"{layer.table}.parquet": layer for layer in LAYERS.values()}
+    for name in os.listdir(odd_dir):
+        if name not in layers:
+            os.symlink(os.path.join(odd_dir, name), folder / name)
+            continue
+        layer = layers[name]
+        columns = ", ".join(f'"{column}"' for column in layer.columns)
+        duckdb.connect().execute(
+            f"COPY (SELECT * FROM read_parquet('{odd_dir}/{name}') QUALIFY dense_rank() OVER "
+            f"(PARTITION BY {layer.key}, {layer.edit_col}, objectid ORDER BY {columns}) = 1) "
+            f"TO '{folder / name}' (FORMAT parquet)"
+        )
+    return str(folder)
+
+
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import math
+import re
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from fieldsurvey.operators import distributions, ranking
 from fieldsurvey.plans import queries as Q
@@ -69,13 +69,35 @@ def test_kernel_density_matches_a_direct_sum(spark, small_dir):
         assert math.isclose(r["density"], direct, rel_tol=1e-9, abs_tol=1e-15)
 
 
-def test_kernel_density_spreads_a_hot_value_over_tasks(spark, monkeypatch):
-    sorted_rows, index = [], ranking.global_index
-    monkeypatch.setattr(ranking, "global_index", lambda *a, **k: sorted_rows.append(index(*a, **k)) or sorted_rows[-1])
-    values = spark.range(4000).selectExpr("cast(id as string) as key", "if(id % 10 = 0, id, -999) * 1.0D as value")
+def test_a_value_that_most_rows_share_is_ranked_as_one_row(spark):
+    values = spark.range(4000).selectExpr("if(id % 10 = 0, id, -999) * 1.0D as value", "cast(null as int) as site")
+    ranks = ranking.value_ranks(values, ["site"], "value")
+    assert ranks.where("value = -999").select("count", "before", "n").collect() == [(3600, 0, 4000)]
+    assert ranks.count() == 401
+    # Rows are counted by their tasks first, so no shuffle moves single rows.
+    shuffles = [line for line in ranks._jdf.queryExecution().executedPlan().toString().splitlines() if "partial_count" in line]
+    assert shuffles
     assert distributions.kernel_density(values).count() == 512
-    tasks = sorted_rows[0].groupBy(F.spark_partition_id()).count().collect()
-    assert max(r["count"] for r in tasks) < 2000
+
+
+@pytest.mark.parametrize("values", [
+    [-1e300, -2.5, -0.0, 0.0, 1e-310, 3.0, 3.0, 7.25, float("inf")], [5.0], [1.0, 2.0], [-999.0] * 50 + [0.1 * k for k in range(77)],
+])
+def test_quantiles_equal_those_of_numpy(spark, values):
+    probs = {"a": 0.0, "b": 0.1, "c": 0.25, "d": 0.5, "e": 0.9, "f": 1.0}
+    rows = spark.createDataFrame([(g, v) for v in values for g in (None, "x")], "g string, v double")
+    got = ranking.exact_quantiles(rows, ["g"], "v", probs).collect()
+    assert len(got) == 2
+    for row in got:
+        assert row["n"] == len(values)
+        finite = [q for q in probs if math.isfinite(row[q])]
+        assert np.allclose([row[q] for q in finite], np.quantile(values, [probs[q] for q in finite]), rtol=1e-12)
+
+
+def test_counts_read_only_the_columns_they_use(spark, small_dir):
+    plan = Q.count_season(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    read = {part.split(":")[0] for part in re.search(r"ReadSchema: struct<(.*?)>", plan)[1].split(",")}
+    assert read == {"survey_global_id", "objectid", "survey_datetime", "survey_edit_datetime"}
 
 
 def test_approximate_quartiles_are_within_rank_error(spark, data_dir):
