@@ -4,6 +4,10 @@ Each job reads the five raw form layers (or the read matrix) of a landed
 data set, writes its tables as Parquet under a target folder and returns one
 row per written table with its row count, counted from what was written.
 
+Tables are written aside and then take their places, so a run that stops
+midway leaves the earlier tables as they were.  What they replace moves to
+``_replaced`` under the target folder and is never deleted here.
+
 Target folders come from the caller.  Without one, a fresh folder under the
 session's ``spark.checkpoint.dir`` is used, which on a cluster is shared
 storage that every executor sees.
@@ -11,16 +15,23 @@ storage that every executor sees.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import time
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsurvey import runtime, schemas
 from fieldsurvey.operators import curate, taxa
-from fieldsurvey.sources.tables import read_layers, read_table
+from fieldsurvey.sources import snapshots
+from fieldsurvey.sources.archives import parse_archives
+from fieldsurvey.sources.tables import read_csv, read_layers, read_table, write_csv
+
+#: Folder under a target that keeps replaced tables, by run.
+REPLACED = "_replaced"
 
 
 def _table_counts(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -71,35 +82,62 @@ def store_layers(spark: SparkSession, layers: Mapping[str, DataFrame], paths: Ma
     return curate.from_normalized({name: spark.read.parquet(paths[name]) for name in curate.NORMALIZED_TABLES})
 
 
+def _restore(spark: SparkSession, target: str, names: Iterable[str]) -> None:
+    """Put back tables that a run moved away and stopped before it could replace them."""
+    replaced = f"{target}/{REPLACED}"
+    runs = sorted(runtime.list_names(spark, replaced), reverse=True) if runtime.path_exists(spark, replaced) else []
+    for name in names:
+        copies = [f"{replaced}/{run}/{name}" for run in runs if runtime.path_exists(spark, f"{replaced}/{run}/{name}")]
+        if copies and not runtime.path_exists(spark, f"{target}/{name}"):
+            runtime.move(spark, copies[0], f"{target}/{name}")
+
+
+def replace_tables(spark: SparkSession, target: str, write: Callable[[str], Iterable[str]]) -> dict[str, str]:
+    """Replace tables under ``target`` by those that ``write`` makes in the folder that it is given.
+
+    ``write`` returns the names of its tables.  Only when all are complete does
+    each take its place, by renaming; if that fails, the earlier table returns.
+    """
+    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    aside = f"{target}/_writing/{run}"
+    names = list(write(aside))
+    _restore(spark, target, names)
+    for name in names:
+        place, earlier = f"{target}/{name}", f"{target}/{REPLACED}/{run}/{name}"
+        exists = runtime.path_exists(spark, place)
+        if exists:
+            runtime.move(spark, place, earlier)
+        try:
+            runtime.move(spark, f"{aside}/{name}", place)
+        except Exception:
+            if exists:
+                runtime.move(spark, earlier, place)
+            raise
+    runtime.remove_made(spark, aside)
+    return {name: f"{target}/{name}" for name in names}
+
+
 def write_curated(
-    spark: SparkSession,
-    layers: Mapping[str, DataFrame],
-    path_of: Callable[[str], str],
-    names: list[str] | None = None,
+    spark: SparkSession, layers: Mapping[str, DataFrame], target: str, names: Iterable[str] = schemas.CURATED_TABLES,
+    write: Callable[[DataFrame, str], None] = lambda df, path: df.write.parquet(path),
 ) -> dict[str, str]:
-    """Write the normalised layers, then the joins built on the written copies.
-
-    Reading the joins' inputs back from storage means each layer is
-    de-duplicated once, and the joins' lineage starts at the written files,
-    so a lost executor recomputes from there.  ``names`` limits which tables
-    end up under ``path_of``; normalised layers that are needed but not
-    wanted go to a scratch folder.  The tables of each step are written
-    concurrently.
+    """Write curated tables under ``target``, replacing earlier ones; returns their paths by name.
+
+    The layers are cleaned once, into a scratch folder, and all tables start
+    from these copies, so a lost executor recomputes from there.  Independent
+    tables are written concurrently.
     """
-    names = list(names or schemas.CURATED_TABLES)
+    names = list(names)
     scratch = runtime.work_dir(spark, "normalized")
-    paths = {
-        name: path_of(name) if name in names else f"{scratch}/{name}" for name in curate.NORMALIZED_TABLES
-    }
-    stored = store_layers(spark, layers, paths)
-    joined = [name for name in curate.JOINED_TABLES if name in names]
-    _write_all({
-        name: (lambda n=name: stored.table(n).write.mode("overwrite").parquet(path_of(n)))
-        for name in joined
-    })
-    paths.update({name: path_of(name) for name in joined})
+    stored = store_layers(spark, layers, {name: f"{scratch}/{name}" for name in curate.NORMALIZED_TABLES})
+
+    def write_all(folder: str) -> list[str]:
+        _write_all({name: (lambda n=name: write(stored.table(n), f"{folder}/{n}")) for name in names})
+        return names
+
+    paths = replace_tables(spark, target, write_all)
     runtime.remove_made(spark, scratch)
-    return {name: paths[name] for name in names}
+    return paths
 
 
 def curate_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -111,8 +149,7 @@ def curate_export(spark: SparkSession, data_dir: str, target: str | None = None)
     out = target or runtime.work_dir(spark, "curated")
     layers = read_layers(spark, data_dir)
     check_layers(layers)
-    paths = write_curated(spark, layers, lambda name: f"{out}/{name}")
-    return _table_counts(spark, paths)
+    return _table_counts(spark, write_curated(spark, layers, out))
 
 
 def publish_curated(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -123,8 +160,45 @@ def publish_curated(spark: SparkSession, data_dir: str, target: str | None = Non
     out = target or runtime.work_dir(spark, "published")
     layers = read_layers(spark, data_dir)
     check_layers(layers)
-    paths = write_curated(spark, layers, lambda name: f"{out}/{name}", names=schemas.PUBLISHED_TABLES)
-    return _table_counts(spark, paths)
+    return _table_counts(spark, write_curated(spark, layers, out, schemas.PUBLISHED_TABLES))
+
+
+def curate_latest_exports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the last good export of every form item and write the ten tables as CSV under ``target``.
+
+    Exports that can't be used are listed with the reason in the Parquet table
+    ``rejected_exports`` beside them.  Returns each table's rows and filled
+    cells, counted from the written files.
+    """
+    out = target or runtime.work_dir(spark, "latest")
+    scratch = runtime.work_dir(spark, "exports")
+    exports = read_table(spark, data_dir, schemas.SNAPSHOT_TABLE)
+    snapshots.check_exports(exports).write.parquet(f"{scratch}/checked")
+    checked = spark.read.parquet(f"{scratch}/checked")
+    latest = snapshots.chosen(exports, snapshots.latest_exports(checked))
+    parse_archives(latest).write.parquet(f"{scratch}/parsed")
+    layers = snapshots.snapshot_layers(spark.read.parquet(f"{scratch}/parsed"))
+    check_layers(layers)
+    table_schemas = {}
+
+    def as_csv(df: DataFrame, path: str) -> None:
+        table_schemas[path.rsplit("/", 1)[1]] = df.schema
+        write_csv(df, path)
+
+    paths = write_curated(spark, layers, out, write=as_csv)
+
+    def rejected(folder: str) -> list[str]:
+        checked.where("problem is not null").write.parquet(f"{folder}/rejected_exports")
+        return ["rejected_exports"]
+
+    replace_tables(spark, out, rejected)
+    runtime.remove_made(spark, scratch)
+    counts = []
+    for name, path in paths.items():
+        table = read_csv(spark, path, table_schemas[name])
+        filled = reduce(Column.__add__, [F.count(F.col(c)) for c in table.columns])
+        counts.append(table.agg(F.count(F.lit(1)).alias("n_rows"), filled.alias("n_values")).select(F.lit(name).alias("table_name"), "n_rows", "n_values"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 # ---------------------------------------------------------------------------
@@ -175,9 +249,6 @@ def curate_restartable(
     rebuilds the joins from the committed layers.  ``stop_after`` stops the
     run after that many commits (for drills of an interrupted run).
     """
-    import time
-    import uuid
-
     out = target or runtime.work_dir(spark, "curated-restartable")
     layers = read_layers(spark, data_dir)
     check_layers(layers)

@@ -559,3 +559,14 @@ TIMESTAMP_FORMATS = ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy h:mm:ss a"]
 
 # Tokens read as missing in exported CSV text.
 NULL_TOKENS = ["", "NaN"]
+
+SNAPSHOT_TABLE = "export_snapshot"
+
+# In repeated exports the readings stand one header further on: the column that
+# each landed reading column (by the name of its header) really holds.
+SNAPSHOT_READINGS = {
+    "flow_rate": "water_temp", "water_temp": "salinity", "salinity": "ph", "ph": "par1", "par1": "par2",
+    "par2": "turbidity", "turbidity": "conductivity", "conductivity": "do", "do": "pheophytin",
+    "pheophytin": "chla", "chla": "no3no2", "no3no2": "no2", "no2": "nh4", "nh4": "phosphate",
+    "phosphate": "flow_rate",
+}

@@ -83,68 +83,77 @@ def _header_index(layer: Layer) -> list[tuple[str, str]]:
     return [("ObjectID", "objectid"), *layer.export_headers]
 
 
-def _repair(value: str) -> tuple[str | None, bool]:
+def repair(value: str) -> tuple[str | None, bool]:
+    """A field without line breaks and undecodable bytes, null if nothing is left, and whether it changed."""
     fixed = _BAD_BYTES.sub("", value)
     fixed = _LINE_BREAK.sub(" ", fixed)
     changed = fixed != value
     return (None if fixed in NULL_FIELDS else fixed), changed
 
 
-def parse_layer_file(data: bytes, layer: Layer) -> Iterator[tuple]:
-    """Parse one layer file; yields (kind, row_no, fields, repaired, problem).
-
-    ``objectid`` is optional; every other header of the layer is required.
-    """
+def open_layer_file(data: bytes) -> tuple[list[str] | None, Iterator[list[str]]]:
+    """Header (None for an empty file) and records of a layer file; blank lines are no records."""
     text = data.decode("utf-8", errors="surrogateescape")
     if text.startswith("\ufeff"):
         text = text[1:]
     csv.field_size_limit(max(len(text), csv.field_size_limit()))
     reader = csv.reader(io.StringIO(text, newline=""), doublequote=True, strict=False)
     header = next(reader, None)
+    return header and [_BAD_BYTES.sub("", h).strip() for h in header], (r for r in reader if r and r != [""])
+
+
+def header_problem(header: list[str] | None, layer: Layer) -> str | None:
+    """Why a header doesn't fit a layer; ``ObjectID`` is the only one that may be absent."""
     if header is None:
-        yield (MISSING_HEADER, None, None, None, "empty file")
-        return
-    header = [_BAD_BYTES.sub("", h).strip() for h in header]
-    position = {}
-    for i, h in enumerate(header):
-        position.setdefault(h, i)
-    wanted = _header_index(layer)
-    missing = [h for h, c in wanted if h not in position and c != "objectid"]
-    if missing:
-        yield (MISSING_HEADER, None, None, None, "missing header(s): " + ", ".join(missing))
+        return "empty file"
+    missing = [h for h, _ in layer.export_headers if h not in header]
+    return "missing header(s): " + ", ".join(missing) if missing else None
+
+
+def parse_layer_file(data: bytes, layer: Layer) -> Iterator[tuple]:
+    """Parse one layer file; yields (kind, row_no, fields, repaired, problem)."""
+    header, records = open_layer_file(data)
+    problem = header_problem(header, layer)
+    if problem:
+        yield (MISSING_HEADER, None, None, None, problem)
         return
-    picks = [position.get(h) for h, _ in wanted]
-    for row_no, record in enumerate(reader):
-        if not record or (len(record) == 1 and record[0] == ""):
-            continue
+    picks = [header.index(h) if h in header else None for h, _ in _header_index(layer)]
+    for row_no, record in enumerate(records):
         fields, repaired = [], False
         for p in picks:
             if p is None or p >= len(record):
                 fields.append(None)
                 continue
-            value, changed = _repair(record[p])
+            value, changed = repair(record[p])
             repaired = repaired or changed
             fields.append(value)
         yield (ROW, row_no, fields, repaired, None)
 
 
-def _parse_archive(name: str, day, content: bytes) -> Iterator[tuple]:
+def layer_files(content: bytes) -> Iterator[tuple[str, str, bytes | None, str | None, str | None]]:
+    """(layer, file name, data, kind of fault, problem) of the five files of an archive."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
         members = {m.rsplit("/", 1)[-1]: m for m in archive.namelist()}
     except zipfile.BadZipFile as err:
         for layer_name, file_name in LAYER_FILES.items():
-            yield (name, day, layer_name, file_name, BAD_ARCHIVE, None, None, None, str(err))
+            yield layer_name, file_name, None, BAD_ARCHIVE, str(err)
         return
     for layer_name, file_name in LAYER_FILES.items():
         member = members.get(file_name)
         if member is None:
-            yield (name, day, layer_name, file_name, MISSING_FILE, None, None, None, "file not in archive")
+            yield layer_name, file_name, None, MISSING_FILE, "file not in archive"
             continue
         try:
-            data = archive.read(member)
+            yield layer_name, file_name, archive.read(member), None, None
         except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError) as err:
-            yield (name, day, layer_name, file_name, BAD_ARCHIVE, None, None, None, f"damaged file: {err}")
+            yield layer_name, file_name, None, BAD_ARCHIVE, f"damaged file: {err}"
+
+
+def _parse_archive(name: str, day, content: bytes) -> Iterator[tuple]:
+    for layer_name, file_name, data, fault, reason in layer_files(content):
+        if data is None:
+            yield (name, day, layer_name, file_name, fault, None, None, None, reason)
             continue
         for kind, row_no, fields, repaired, problem in parse_layer_file(data, schemas.LAYERS[layer_name]):
             yield (name, day, layer_name, file_name, kind, row_no, fields, repaired, problem)

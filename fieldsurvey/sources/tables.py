@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from fieldsurvey import schemas
 
@@ -72,10 +73,23 @@ def read_taxa_matrix(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(*out)
 
 
-def read_curated(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A curated table written by the curation job (Parquet folder, or CSV with an index column)."""
-    path = f"{folder.rstrip('/')}/{table}"
-    if path.endswith(".csv"):
-        df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-        return df.drop("_c0")
-    return spark.read.parquet(path)
+# Quotes are doubled, null is an empty field and an empty text is ``""``, so all values come back.
+CSV_OPTIONS = {
+    "header": True, "escape": '"', "nullValue": "", "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "dateFormat": "yyyy-MM-dd",
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a table as a folder of headered CSV files; an existing folder is an error."""
+    df.write.options(**CSV_OPTIONS).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that :func:`write_csv` wrote, with the same rows and values."""
+    # Spark would take a quoted empty text for null, so it is read as a mark first.
+    options = CSV_OPTIONS | {"emptyValue": "\1\2", "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
+    table = spark.read.schema(schema).options(**options).csv(path)
+    texts = [f.name for f in schema.fields if f.dataType == StringType()]
+    return table.withColumns({c: F.when(F.col(c) == "\1\2", "").otherwise(F.col(c)) for c in texts})
