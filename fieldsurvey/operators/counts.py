@@ -7,12 +7,14 @@ whose number is bounded by the key cardinalities, never by the data.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.functions import columns as X
+from fieldsurvey.operators.cohorts import filter_by_site_project
 from fieldsurvey.runtime import bounded_broadcast
 
 
@@ -207,31 +209,52 @@ def prefilter_share(view: DataFrame) -> DataFrame:
     return out.withColumn("perc", X.round_half_even(perc)).select("classes", "n", "perc")
 
 
-def share_of_total(counts: DataFrame, n_col: str = "n") -> DataFrame:
-    """``perc = 100 * n / total`` over already aggregated rows, rounded half-to-even."""
-    total = F.sum(n_col).over(Window.partitionBy())
-    return counts.withColumn("perc", X.round_half_even(F.lit(100.0) * F.col(n_col) / total))
+def crew_per_visit(crew_join: DataFrame) -> DataFrame:
+    """Named crew members of every visit, with mean and sample deviation over the visits of its season."""
+    visits = crew_join.where("survey_global_id is not null").groupBy("survey_global_id", X.season("survey_date").alias("season")).agg(
+        F.count(F.lit(1)).alias("n_crew")
+    )
+    seasons = visits.groupBy("season").agg(F.avg("n_crew").alias("avg_n_season"), F.stddev_samp("n_crew").alias("sd_n_season"))
+    return visits.join(seasons, "season", "left").select("survey_global_id", "season", "n_crew", "avg_n_season", "sd_n_season")
+
+
+def filter_volume(view: DataFrame, filters: DataFrame) -> DataFrame:
+    """Filtered volume per filter type, system and season, with the type's share of system and season."""
+    volumes = filters.where("filter_vol is not null").select(F.col("filter_global_id").alias("gid"), "filter_vol")
+    kept = view.dropna(subset=[*FILTER_GUARD, "system_type"]).join(volumes, "gid")
+    sums = kept.groupBy("filter_type", "system_type", "season").agg(F.count(F.lit(1)).alias("n_filters"), F.sum("filter_vol").alias("total_vol"))
+    whole = F.sum("total_vol").over(Window.partitionBy("system_type", "season"))
+    return sums.withColumn("perc", F.when(whole != 0, 100 * F.col("total_vol") / whole))
 
 
-def group_count_stats(counts: DataFrame, by: str, name: str | None = None, n_col: str = "n") -> DataFrame:
-    """Mean and sample deviation of ``n`` per group, on every row."""
-    name = name or by
-    w = Window.partitionBy(by)
-    return counts.withColumns({
-        f"avg_n_{name}": X.round_half_even(F.avg(n_col).over(w)),
-        f"sd_n_{name}": X.round_half_even(F.stddev_samp(n_col).over(w)),
-    })
+#: What must be known of a record of each kind for it to count.
+COUNTED_RECORDS = {
+    "survey": [], "crew": [], "envmeas": ["site_id"], "collection": ["site_id", "collection_type"],
+    "filter": ["collection_global_id", "filter_type", "filter_label"], "subcore": ["survey_global_id"],
+}
 
 
-def sort_by_levels(df: DataFrame, keys: dict[str, list[str] | None]) -> DataFrame:
-    """Sort by domain order per key (unlisted values last); ``None`` sorts ascending.
+def project_record_counts(records: Mapping[str, DataFrame], lookup: DataFrame, projects: Iterable[str]) -> DataFrame:
+    """Records of every kind at the sites of chosen projects, per season, system, month, year and site.
 
-    Adds ``position`` (1-based) so an order-blind consumer can still see the order.
+    Records are counted once per kind, site and visit month; all groupings and
+    the choice of sites then work on these counts.
     """
-    order = []
-    for k, levels in keys.items():
-        if levels:
-            order.append(X.level_position(k, levels).asc_nulls_last())
-        order.append(F.col(k).asc_nulls_last())
-    w = Window.orderBy(*order)
-    return df.withColumn("position", F.row_number().over(w))
+    keys = ["site_id", "system_type", "survey_year", "month"]
+    parts = [
+        df.dropna(subset=COUNTED_RECORDS[kind]).select(F.lit(kind).alias("record_kind"), *keys[:3], F.month("survey_date").alias("month"))
+        for kind, df in records.items()
+    ]
+    counts = reduce(DataFrame.unionByName, parts).groupBy("record_kind", *keys).agg(F.count(F.lit(1)).alias("n"))
+    chosen = filter_by_site_project(counts, lookup, projects, default_project=None)
+    day = F.make_date(F.lit(2000), "month", F.lit(1))
+    values = {
+        "season": X.season(day), "system_type": X.system_label("system_type"), "month": X.month_label(day),
+        "survey_year": F.col("survey_year").cast("string"), "site_id": F.col("site_id"),
+    }
+    groupings = F.explode(F.array(*[F.struct(F.lit(name).alias("grouping"), value.alias("group_value")) for name, value in values.items()]))
+    grouped = chosen.select("record_kind", "n", groupings.alias("g")).where("g.group_value is not null").groupBy(
+        "record_kind", F.col("g.grouping").alias("grouping"), F.col("g.group_value").alias("group_value")
+    ).agg(F.sum("n").alias("n"))
+    whole = F.sum("n").over(Window.partitionBy("record_kind", "grouping"))
+    return grouped.withColumn("perc", X.round_half_even(F.lit(100.0) * F.col("n") / whole))

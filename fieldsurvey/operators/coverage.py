@@ -184,6 +184,56 @@ def site_coverage_pct(
     return out.select("variable", F.col("n_sites").cast("long"), "pct_of_surveyed", "pct_of_measured")
 
 
+def collection_site_coverage_pct(collection_join: DataFrame, surveys: DataFrame) -> DataFrame:
+    """Sites with water samples, cores or a recorded depth, as shares of surveyed and of collected sites."""
+    measures = {
+        "water_sample": F.col("collection_type") == "water_sample", "sed_sample": F.col("collection_type") == "sed_sample",
+        "water_depth": F.col("water_depth").isNotNull(), "depth_core_collected": F.col("depth_core_collected").isNotNull(),
+    }
+    has = [F.max(F.coalesce(test, F.lit(False)).cast("int")).alias(name) for name, test in measures.items()]
+    sites = collection_join.where("site_id is not null").groupBy("site_id").agg(*has)
+    counts = sites.agg(F.count(F.lit(1)).alias("collected"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures])
+    surveyed = surveys.agg(F.countDistinct("site_id").alias("surveyed"))
+    share = lambda whole: X.round_half_even(F.when(F.col(whole) > 0, F.lit(100.0) * F.col("n_sites") / F.col(whole)))
+    # Both sides are one row.
+    return counts.join(F.broadcast(surveyed)).unpivot(["collected", "surveyed"], list(measures), "measure", "n_sites").select(
+        "measure", "n_sites", share("surveyed").alias("pct_of_surveyed"), share("collected").alias("pct_of_collected")
+    )
+
+
+#: Sites that one visit is compared with at once.
+NEAR_SITES = 1000
+
+
+def adhoc_nearest_site(surveys: DataFrame, sites: DataFrame, radius_km: float = 6371.0) -> DataFrame:
+    """The registered site nearest to every ad hoc visit on the sphere.
+
+    Places without usable coordinates take no part.  Visits are compared with
+    the registry in blocks of sites, within each task.
+    """
+    def usable(lat: str, lon: str) -> Column:
+        return F.col(lat).between(-90, 90) & F.col(lon).between(-180, 180) & (F.col(lat) != 0) & (F.col(lon) != 0)
+
+    known = sites.where(usable("lat", "lon")).select(F.struct("site_id", "general_location_name", "lat", "lon").alias("site"))
+    count = -(-known.count() // NEAR_SITES)
+    visits = surveys.where((F.lower("site_id") == "other") & usable("lat_manual", "long_manual"))
+    if not count:
+        count, visits = 1, visits.limit(0)
+    blocks = known.groupBy(F.pmod(F.xxhash64("site.site_id"), F.lit(count)).alias("block")).agg(F.collect_list("site").alias("sites"))
+    half_square = lambda a, b: F.pow(F.sin((F.radians(a) - F.radians(b)) / 2), 2)
+
+    def measured(site: Column) -> Column:
+        bow = half_square(site["lat"], F.col("lat_manual")) + F.cos(F.radians(site["lat"])) * F.cos(F.radians("lat_manual")) * half_square(site["lon"], F.col("long_manual"))
+        distance = F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(bow, F.lit(1.0))))
+        return F.struct(distance.alias("distance_km"), site["site_id"].alias("site_id"), site["general_location_name"].alias("name"))
+
+    near = visits.select("survey_global_id", "lat_manual", "long_manual", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long"))).alias("block"))
+    best = near.join(blocks, "block").select("survey_global_id", F.array_min(F.transform("sites", measured)).alias("best"))
+    return best.groupBy("survey_global_id").agg(F.min("best").alias("best")).select(
+        "survey_global_id", F.col("best.site_id").alias("nearest_site_id"), F.col("best.name").alias("general_location_name"), "best.distance_km"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Data-quality counts
 # ---------------------------------------------------------------------------

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsurvey import schemas
-from fieldsurvey.operators import cohorts, counts, coverage, distributions, taxa
+from fieldsurvey.operators import cohorts, counts, coverage, distributions, profiles, sequencing, taxa
 from fieldsurvey.operators.curate import NORMALIZED_TABLES, CuratedTables, version_order
 from fieldsurvey.plans.jobs import store_layers
 from fieldsurvey.runtime import remove_made, work_dir
@@ -453,3 +453,78 @@ def distinct_asvs(spark: SparkSession, data_dir: str) -> DataFrame:
 def asv_reads_per_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequencing depth per sample: total reads, variants seen, zero and missing cells."""
     return taxa.reads_per_sample(taxa.melt_taxa(_taxa(spark, data_dir)))
+
+
+# ---------------------------------------------------------------------------
+# Records of all kinds, profiles and sequenced samples
+# ---------------------------------------------------------------------------
+
+
+def project_record_counts(spark: SparkSession, data_dir: str, projects: Sequence[str] = ("Index Sites (T3)",)) -> DataFrame:
+    """Visits, crew, readings, collections, filters and subcores at the sites of chosen projects."""
+    c = curated(spark, data_dir)
+    records = {
+        "survey": c.normalize_survey, "crew": c.survey_crew_join, "envmeas": c.survey_envmeas_join,
+        "collection": c.survey_collection_join, "filter": cohorts.drop_soft_deleted(c.clean_filter_join), "subcore": c.subcores,
+    }
+    return counts.project_record_counts(records, cohorts.site_project_lookup(_sites(spark, data_dir)), projects)
+
+
+def count_crew_per_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crew size of every visit beside the usual size in its season."""
+    return counts.crew_per_visit(curated(spark, data_dir).survey_crew_join)
+
+
+def filter_volume_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filtered water per filter type, system and season."""
+    c = curated(spark, data_dir)
+    return counts.filter_volume(_filter_view(c), c.normalize_filter)
+
+
+def measurement_panel(spark: SparkSession, data_dir: str, lo: float = 0.0, hi: float = 100.0) -> DataFrame:
+    """Distribution, values in range and site coverage of every reviewed measurement."""
+    c = curated(spark, data_dir)
+    return distributions.measurement_panel(c.survey_envmeas_join, c.survey_collection_join, c.normalize_survey, lo, hi)
+
+
+def collection_site_coverage_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of sites with water samples, sediment cores or a recorded depth."""
+    c = curated(spark, data_dir)
+    return coverage.collection_site_coverage_pct(c.survey_collection_join, c.normalize_survey)
+
+
+def collection_depth_sites(spark: SparkSession, data_dir: str, column: str = "water_depth") -> DataFrame:
+    """Sites with collections of a recorded depth; ``collection_type`` takes collections of any type."""
+    rows = cohorts.require_complete(curated(spark, data_dir).survey_collection_join, ["site_id", "collection_type", column])
+    return coverage.site_inventory(rows, _sites(spark, data_dir))
+
+
+def adhoc_nearest_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest registered site of every visit to an ad hoc place."""
+    return coverage.adhoc_nearest_site(curated(spark, data_dir).normalize_survey, _sites(spark, data_dir))
+
+
+def reading_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with its change from the reading above, to check stratification."""
+    return profiles.depth_profile(curated(spark, data_dir).survey_envmeas_join)
+
+
+def water_sample_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water conditions measured nearest to the depth of every water sample."""
+    c = curated(spark, data_dir)
+    return profiles.water_sample_conditions(c.survey_collection_join, c.survey_envmeas_join)
+
+
+def taxon_occurrences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and when each taxon was found."""
+    return sequencing.taxon_occurrences(_taxa(spark, data_dir), read_table(spark, data_dir, "sequenced_sample"), curated(spark, data_dir))
+
+
+def variants_in_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants that any control sample holds, to find contamination."""
+    return sequencing.variants_in_controls(_taxa(spark, data_dir), read_table(spark, data_dir, "sequenced_sample"), curated(spark, data_dir))
+
+
+def sample_dissimilarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every two sequenced samples differ."""
+    return sequencing.sample_dissimilarity(_taxa(spark, data_dir))

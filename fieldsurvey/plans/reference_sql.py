@@ -492,3 +492,118 @@ ASV_READS_PER_SAMPLE_SQL = (
     "count(*) FILTER (WHERE num_reads > 0) AS n_variants, count(*) FILTER (WHERE num_reads = 0) AS n_zero, "
     f"count(*) FILTER (WHERE num_reads IS NULL) AS n_missing FROM ({MELT_TAXA_SQL}) GROUP BY sample_id"
 )
+
+_RECORDS = {
+    "survey": "SELECT * FROM ns", "crew": "SELECT * FROM crew_j", "envmeas": "SELECT * FROM env_j WHERE site_id IS NOT NULL",
+    "collection": "SELECT * FROM coll_j WHERE site_id IS NOT NULL AND collection_type IS NOT NULL",
+    "filter": f"SELECT * FROM filt_j WHERE {_NOT_DELETED} AND collection_global_id IS NOT NULL AND filter_type IS NOT NULL AND filter_label IS NOT NULL",
+    "subcore": "SELECT * FROM sub_j WHERE survey_global_id IS NOT NULL",
+}
+_GROUPINGS = {
+    "season": _SEASON, "system_type": _SYSTEM, "month": "strftime(survey_date, '%b')",
+    "survey_year": "CAST(survey_year AS VARCHAR)", "site_id": "site_id",
+}
+_INDEX_SITES = f"site_id IN (SELECT site_id FROM site_registry WHERE contains({_project_text('project_ids')}, {_project_text(repr('Index Sites (T3)'))}))"
+PROJECT_RECORD_COUNTS_SQL = _with(
+    f"SELECT *, {_round('100.0 * n / sum(n) OVER (PARTITION BY record_kind, grouping)')} AS perc FROM ("
+    "SELECT record_kind, grouping, group_value, count(*) AS n FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{kind}' AS record_kind, '{name}' AS grouping, {value} AS group_value FROM ({rows}) WHERE {_INDEX_SITES}"
+        for kind, rows in _RECORDS.items() for name, value in _GROUPINGS.items()
+    ) + ") WHERE group_value IS NOT NULL GROUP BY ALL)"
+)
+
+COUNT_CREW_PER_VISIT_SQL = _with(
+    "SELECT *, CASE WHEN season IS NOT NULL THEN avg(n_crew) OVER (PARTITION BY season) END AS avg_n_season, "
+    "CASE WHEN season IS NOT NULL THEN stddev_samp(n_crew) OVER (PARTITION BY season) END AS sd_n_season FROM ("
+    f"SELECT survey_global_id, {_SEASON} AS season, count(*) AS n_crew FROM crew_j WHERE survey_global_id IS NOT NULL GROUP BY ALL)"
+)
+
+FILTER_VOLUME_BY_TYPE_SQL = _with(
+    "SELECT *, 100 * total_vol / NULLIF(sum(total_vol) OVER (PARTITION BY system_type, season), 0) AS perc FROM ("
+    "SELECT fv.filter_type, system_type, season, count(*) AS n_filters, sum(filter_vol) AS total_vol FROM fv JOIN (SELECT filter_global_id, filter_vol FROM nf WHERE filter_vol IS NOT NULL) v ON v.filter_global_id = fv.gid WHERE "
+    + " AND ".join(f"fv.{c} IS NOT NULL" for c in [*_GUARD_T, "system_type"]) + " GROUP BY ALL)"
+)
+
+_SURVEYED = "(SELECT count(DISTINCT site_id) FROM ns)"
+MEASUREMENT_PANEL_SQL = _with(" UNION ALL ".join(
+    f"SELECT '{v}' AS variable, count(*) AS n, CAST(min(v) AS DOUBLE) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, "
+    "quantile_cont(v, 0.75) AS q3, CAST(max(v) AS DOUBLE) AS max, count(*) FILTER (v BETWEEN 0 AND 100) AS n_in_range, "
+    f"count(DISTINCT site_id) AS n_sites, {_round(f'100.0 * count(DISTINCT site_id) / NULLIF({_SURVEYED}, 0)')} AS pct_of_surveyed "
+    f"FROM (SELECT site_id, CAST({_q(v)} AS DOUBLE) AS v FROM {source}) WHERE v IS NOT NULL"
+    for v, source in [(v, "env_j WHERE site_id IS NOT NULL") for v in _COVERED_VARIABLES] + [
+        ("water_depth", "coll_j WHERE survey_global_id IS NOT NULL AND collection_type = 'water_sample'"),
+        ("depth_core_collected", "coll_j WHERE survey_global_id IS NOT NULL AND collection_type = 'sed_sample'"),
+    ]
+))
+
+COLLECTION_SITE_COVERAGE_PCT_SQL = _with(" UNION ALL ".join(
+    f"SELECT '{name}' AS measure, count(DISTINCT site_id) FILTER ({test}) AS n_sites, "
+    f"{_round(f'100.0 * count(DISTINCT site_id) FILTER ({test}) / NULLIF({_SURVEYED}, 0)')} AS pct_of_surveyed, "
+    f"{_round(f'100.0 * count(DISTINCT site_id) FILTER ({test}) / NULLIF(count(DISTINCT site_id), 0)')} AS pct_of_collected FROM coll_j"
+    for name, test in {
+        "water_sample": "collection_type = 'water_sample'", "sed_sample": "collection_type = 'sed_sample'",
+        "water_depth": "water_depth IS NOT NULL", "depth_core_collected": "depth_core_collected IS NOT NULL",
+    }.items()
+))
+
+ADHOC_NEAREST_SITE_SQL = _with("""
+SELECT survey_global_id, best.site_id AS nearest_site_id, best.name AS general_location_name, best.km AS distance_km FROM (
+  SELECT survey_global_id, min(struct_pack(km := km, site_id := site_id, name := name)) AS best FROM (
+    SELECT v.survey_global_id, r.site_id, r.general_location_name AS name, 2 * 6371 * asin(sqrt(least(1.0,
+      power(sin(radians(r.lat - v.lat_manual) / 2), 2) + cos(radians(r.lat)) * cos(radians(v.lat_manual)) * power(sin(radians(r.lon - v.long_manual) / 2), 2)))) AS km
+    FROM ns v, site_registry r
+    WHERE lower(v.site_id) = 'other' AND v.lat_manual BETWEEN -90 AND 90 AND v.long_manual BETWEEN -180 AND 180 AND v.lat_manual <> 0
+      AND v.long_manual <> 0 AND r.lat BETWEEN -90 AND 90 AND r.lon BETWEEN -180 AND 180 AND r.lat <> 0 AND r.lon <> 0)
+  GROUP BY survey_global_id)""")
+
+_PROFILED = ["water_temp", "salinity", "turbidity", "conductivity", "do", "par1", "par2"]
+_LONG_READINGS = " UNION ALL ".join(
+    f"SELECT survey_global_id, envmeas_global_id, '{v}' AS variable, envmeas_depth, CAST({_q(v)} AS DOUBLE) AS value "
+    f"FROM env_j WHERE survey_global_id IS NOT NULL AND envmeas_depth IS NOT NULL AND {_q(v)} IS NOT NULL" for v in _PROFILED
+)
+READING_DEPTH_PROFILE_SQL = _with(f"""
+SELECT r.*, p.depth_order, p.depth_above, p.value_above, r.value - p.value_above AS change
+FROM ({_LONG_READINGS}) r JOIN (
+  SELECT *, row_number() OVER w AS depth_order, lag(envmeas_depth) OVER w AS depth_above, lag(mid) OVER w AS value_above
+  FROM (SELECT survey_global_id, variable, envmeas_depth, quantile_disc(value, 0.5) AS mid FROM ({_LONG_READINGS}) GROUP BY ALL)
+  WINDOW w AS (PARTITION BY survey_global_id, variable ORDER BY envmeas_depth)
+) p USING (survey_global_id, variable, envmeas_depth)""")
+
+WATER_SAMPLE_CONDITIONS_SQL = _with(f"""
+SELECT collection_global_id, variable, water_depth, gap AS depth_gap, count(*) AS n_readings, quantile_disc(value, 0.5) AS value FROM (
+  SELECT *, min(gap) OVER (PARTITION BY collection_global_id, variable) AS least FROM (
+    SELECT c.collection_global_id, c.water_depth, r.variable, r.value, round(abs(r.envmeas_depth - c.water_depth), 2) AS gap
+    FROM coll_j c JOIN ({_LONG_READINGS}) r USING (survey_global_id)
+    WHERE c.collection_type = 'water_sample' AND c.water_depth IS NOT NULL AND r.value <> -999))
+WHERE gap = least GROUP BY ALL""")
+
+_READS = "(SELECT * FROM (UNPIVOT (SELECT * EXCLUDE (Confidence, Sequence) FROM asv_reads) ON COLUMNS(* EXCLUDE (ASV_ID, Taxon)) INTO NAME sample_id VALUE reads) WHERE reads > 0)"
+TAXON_OCCURRENCES_SQL = _with(f"""
+SELECT r.Taxon, p.site_id, p.survey_year, {_SEASON} AS season, count(DISTINCT r.sample_id) AS n_samples, count(DISTINCT r.ASV_ID) AS n_variants,
+       CAST(sum(r.reads) AS BIGINT) AS n_reads
+FROM {_READS} r JOIN (
+  SELECT s.sample_id, f.site_id, f.survey_year, f.survey_date FROM sequenced_sample s JOIN filt_j f ON s.filter_global_id = f.filter_global_id
+  WHERE NULLIF(s.control_type, '') IS NULL
+  UNION ALL
+  SELECT s.sample_id, c.site_id, c.survey_year, c.survey_date FROM sequenced_sample s JOIN coll_j c ON s.core_global_id = c.collection_global_id
+  WHERE NULLIF(s.control_type, '') IS NULL AND s.filter_global_id IS NULL
+) p USING (sample_id) WHERE p.site_id IS NOT NULL AND p.survey_date IS NOT NULL GROUP BY ALL""")
+
+VARIANTS_IN_CONTROLS_SQL = _with(f"""
+SELECT r.ASV_ID, r.Taxon, count(*) FILTER (k) AS n_controls, CAST(COALESCE(sum(reads) FILTER (k), 0) AS BIGINT) AS control_reads,
+       count(*) FILTER (NOT k) AS n_field_samples, CAST(COALESCE(sum(reads) FILTER (NOT k), 0) AS BIGINT) AS field_reads
+FROM (SELECT *, sample_id IN (
+  SELECT s.sample_id FROM sequenced_sample s
+  LEFT JOIN nf ON s.filter_global_id = nf.filter_global_id LEFT JOIN ncol w ON nf.filter_ParentGlobalID = w.collection_global_id
+  LEFT JOIN ncol c ON s.core_global_id = c.collection_global_id
+  WHERE NULLIF(s.control_type, '') IS NOT NULL OR lower(w.water_control) = 'yes' OR lower(c.core_control) = 'yes') AS k FROM {_READS}) r
+GROUP BY ALL HAVING count(*) FILTER (k) > 0""")
+
+SAMPLE_DISSIMILARITY_SQL = f"""
+WITH p AS (SELECT ASV_ID, sample_id, reads / sum(reads) OVER (PARTITION BY sample_id) AS part FROM {_READS}),
+     k AS (SELECT DISTINCT sample_id FROM p)
+SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, COALESCE(n, 0) AS n_shared, round(1 - COALESCE(common, 0), 6) AS dissimilarity
+FROM k a JOIN k b ON a.sample_id < b.sample_id LEFT JOIN (
+  SELECT x.sample_id AS one, y.sample_id AS two, count(*) AS n, sum(least(x.part, y.part)) AS common
+  FROM p x JOIN p y USING (ASV_ID) WHERE x.sample_id < y.sample_id GROUP BY ALL) ON one = a.sample_id AND two = b.sample_id"""

@@ -11,7 +11,7 @@ from fieldsurvey.sources.tables import table_path
 
 LANDED_TABLES = [
     "site_visit", "visit_crew", "env_reading", "field_collection", "filter_sample",
-    "site_registry", "asv_reads",
+    "site_registry", "asv_reads", "sequenced_sample",
 ]
 
 
