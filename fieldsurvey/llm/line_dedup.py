@@ -77,19 +77,20 @@ def remove_repeated_runs(docs: DataFrame, run: int = 3, words: int = 50) -> Data
     )).alias("line"))
     gone = tables.result(gone.groupBy("doc_id", "key").agg(F.array_sort(F.collect_set("line")).alias("gone")))
 
-    left = docs.withColumn("_key", identity).alias("d").join(
-        gone.alias("g"), F.expr("d.doc_id <=> g.doc_id and d._key = g.key"), "left"
+    # The columns of docs stay in one struct, so their names can't clash with those used here.
+    left = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), identity.alias("own")).join(
+        gone, F.expr("d.doc_id <=> doc_id and own = key"), "left"
     )
     # transform() over one entry binds the split text once for all pieces between removed lines.
     cut = (
-        "transform(array(split(text, '\\n', -1)), lines -> array_join(flatten(transform("
+        "transform(array(split(d.text, '\\n', -1)), lines -> array_join(flatten(transform("
         "filter(transform(sequence(0, size(gone)), k -> named_struct('a', if(k = 0, 0, gone[k - 1] + 1),"
         " 'b', if(k = size(gone), size(lines), gone[k]))), p -> p.b > p.a),"
         " p -> slice(lines, p.a + 1, p.b - p.a))), '\\n'))[0]"
     )
-    columns = [F.expr(f"if(gone is null, text, {cut})").alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return left.select(*[F.col(f"d.`{c}`") for c in docs.columns], "g.gone").select(
+    columns = [F.expr(f"if(gone is null, d.text, {cut})").alias("text") if c == "text" else F.col(f"d.`{c}`").alias(c) for c in docs.columns]
+    return left.select(
         *columns,
-        F.expr("if(text is null, 0L, cast(size(split(text, '\\n', -1)) as long))").alias("n_lines"),
+        F.expr("if(d.text is null, 0L, cast(size(split(d.text, '\\n', -1)) as long))").alias("n_lines"),
         F.expr("if(gone is null, 0L, cast(size(gone) as long))").alias("n_removed"),
     )

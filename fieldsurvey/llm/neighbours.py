@@ -84,7 +84,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cert
     score is the Euclidean distance in double precision; ties go to the
     smaller id, and a row is no neighbour of its own id.  Rows with a null id,
     and vectors that are null, zero, or hold null or non-finite components,
-    take no part; of rows that repeat an id the nearest one counts.
+    take no part; of rows that repeat an id the nearest one counts.  Without
+    any usable vector there are no rows.
 
     The partitions are learnt from a sample of bounded size; all vectors are
     searched.  A query visits its likeliest parts until they hold ``certainty``
@@ -93,9 +94,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cert
     blocks by several tasks.
     """
     spark = vectors.sparkSession
-    tables = WorkTables(spark, "neighbours")
     vectors, queries = _usable(vectors), _usable(queries)
     total = vectors.count()
+    if not total:
+        return spark.createDataFrame([], "query_id long, rank int, id long, score double")
+    tables = WorkTables(spark, "neighbours")
     drawn = vectors.dropDuplicates(["vector"]) if total <= SAMPLE else vectors
     rows = drawn.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
     points = np.unique(np.array(rows["vector"].tolist(), np.float64).reshape(len(rows), -1), axis=0)

@@ -21,35 +21,37 @@ ORDERED = 50_000
 def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     """Rows of each partition (lines) for each shard (columns)."""
     random, total = np.random.default_rng(seed), sum(rows)
-    left = np.array([total // shards + (k < total % shards) for k in range(shards)], np.int64)
+    left = [total // shards + (k < total % shards) for k in range(shards)]
     matrix = np.zeros((len(rows), shards), np.int64)
-    for k, n in enumerate(rows):
-        if left.sum() < 900_000_000:
-            matrix[k] = random.multivariate_hypergeometric(left, n, method="marginals")
-        else:
-            need = n
-            for shard in range(shards):
-                rest = int(left[shard + 1:].sum())
-                matrix[k, shard] = _hypergeometric(random, int(left[shard]), rest, need)
-                need -= int(matrix[k, shard])
-        left -= matrix[k]
+    for k, need in enumerate(rows):
+        rest = sum(left)
+        for shard in range(shards):
+            rest -= left[shard]
+            taken = hypergeometric(random, left[shard], rest, need)
+            matrix[k, shard] = taken
+            left[shard] -= taken
+            need -= taken
     return matrix
 
 
-def _hypergeometric(random: np.random.Generator, good: int, bad: int, drawn: int) -> int:
-    """One draw for populations beyond the range of numpy's generator.
+def hypergeometric(random: np.random.Generator, good: int, bad: int, drawn: int) -> int:
+    """How many of ``drawn`` rows out of ``good + bad`` are good, for populations of any size.
 
-    Of so many rows a partition takes a tiny part, so single draws without
-    replacement are followed one by one in blocks of fixed odds.
+    The odds of neighbouring counts have a simple ratio.  Multiplied outwards
+    from the likeliest count, for ten standard deviations to both sides, these
+    ratios give all odds that a double can tell from zero.
     """
-    taken, left = 0, drawn
-    while left:
-        block = min(left, 10_000)
-        if good + bad - (drawn - left) <= block or good - taken < block:
-            block = 1
-        got = int(random.binomial(block, max(good - taken, 0) / (good + bad - (drawn - left))))
-        taken, left = taken + got, left - block
-    return taken
+    low, high, total = max(0, drawn - bad), min(drawn, good), good + bad
+    if low == high:
+        return low
+    mode = min(max((drawn + 1) * (good + 1) // (total + 2), low), high)
+    reach = 30 + int(10 * (drawn * (good / total) * (bad / total) * ((total - drawn) / (total - 1))) ** 0.5)
+    up = np.arange(mode, min(high, mode + reach), dtype=np.float64)
+    down = np.arange(mode, max(low, mode - reach), -1, dtype=np.float64)
+    rising = np.cumprod((good - up) * (drawn - up) / ((up + 1) * (bad - drawn + up + 1)))
+    falling = np.cumprod(down * (bad - drawn + down) / ((good - down + 1) * (drawn - down + 1)))
+    odds = np.cumsum(np.concatenate([falling[::-1], [1.0], rising]))
+    return mode - len(down) + int(np.searchsorted(odds, random.random() * odds[-1], side="right"))
 
 
 def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> DataFrame:
@@ -63,8 +65,10 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> Da
     ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
-    docs = docs.drop("shard", "slot")
-    order = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns])
+    columns = [c for c in docs.columns if c not in ("shard", "slot")]
+    # The columns of docs stay in one struct, so their names can't clash with those used here.
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"))
+    order = F.xxhash64(F.lit(seed), "row")
     counted = {row[0]: row[1] for row in docs.groupBy(F.spark_partition_id()).count().collect()}
     parts = sorted(counted)
     ends = np.cumsum(communication_matrix([counted[p] for p in parts], shards, seed), axis=1)
@@ -84,5 +88,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 16, seed: int = 17) -> Da
     within = Window.partitionBy("shard", "_bucket").orderBy("_order")
     return (
         dealt.withColumn("slot", F.row_number().over(within).cast("long")).join(F.broadcast(first), ["shard", "_bucket"])
-        .withColumn("slot", F.col("slot") - 1 + F.col("_first")).select(*docs.columns, "shard", "slot")
+        .withColumn("slot", F.col("slot") - 1 + F.col("_first")).select(
+            *[F.col(f"row.`{c}`").alias(c) for c in columns], "shard", "slot"
+        )
     )

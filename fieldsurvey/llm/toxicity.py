@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from fieldsurvey.llm.corpus_sum import corpus_sum
 from fieldsurvey.llm.text_hash import WORD_CODES, slices, token_hashes
 
-#: Word slots that are counted, and those that the classifier looks at.
-SLOTS, INPUTS = 1 << 18, 256
+#: Word slots that are counted.
+SLOTS = 1 << 18
+#: How strongly the weight of a word is held down that a single confirmed text has.
+RESTRAINT = 3e-4
 #: Confirmed and unlabelled documents that it learns from at most.
 CONFIRMED, UNLABELLED = 10_000, 30_000
 
@@ -43,7 +45,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class ToxicityModel:
     """A linear classifier over the words that stand out in confirmed texts."""
 
-    def __init__(self, chosen: np.ndarray, known: list[np.ndarray], unknown: list[np.ndarray], prior: float) -> None:
+    def __init__(self, chosen: np.ndarray, known: list[np.ndarray], unknown: list[np.ndarray], prior: float, restraint: np.ndarray) -> None:
         self.place = np.full(SLOTS, -1, np.int64)
         self.place[chosen] = np.arange(len(chosen))
         self.weights, self.bias = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
@@ -62,7 +64,7 @@ class ToxicityModel:
                 p_slope, u_slope = (-prior * (1 - p) - prior * p) / p_n, u / u_n
             else:
                 p_slope, u_slope = prior * p / p_n, -u / u_n
-            slopes[:-1] = np.bincount(p_words, p_slope[p_rows], len(chosen)) + np.bincount(u_words, u_slope[u_rows], len(chosen)) + 3e-5 * self.weights
+            slopes[:-1] = np.bincount(p_words, p_slope[p_rows], len(chosen)) + np.bincount(u_words, u_slope[u_rows], len(chosen)) + restraint * self.weights
             slopes[-1] = p_slope.sum() + u_slope.sum()
             first = first + 0.1 * (slopes - first)
             second = second + 0.001 * (slopes ** 2 - second)
@@ -100,8 +102,7 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, confirmed: int = CONFIRME
     share, usual = toxic / max(known.count(), 1), (everywhere + 1) / max(docs.count(), 1)
     # Words of which at least half the documents are toxic, by the shares of both.
     telling = (toxic >= 3) & (prior * share >= 0.5 * usual)
-    gain = np.where(telling, share * np.log(np.maximum(share, 1e-9) / usual), 0)
-    chosen = np.sort(np.argsort(-gain, kind="stable")[:min(INPUTS, int((gain > 0).sum()))])
+    chosen = np.flatnonzero(telling)
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -109,13 +110,13 @@ def toxicity_score(docs: DataFrame, labels: DataFrame, confirmed: int = CONFIRME
             place = np.minimum(np.searchsorted(chosen, words), max(len(chosen) - 1, 0))
             kept = chosen[place] == words if len(chosen) else np.zeros(len(words), bool)
             cuts = np.searchsorted(rows[kept], np.arange(part.num_rows + 1))
-            own = place[kept].astype(np.int16)
+            own = place[kept].astype(np.int32)
             yield pa.record_batch({"known": part.column("known"), "words": [own[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]})
 
     rows = known.union(unknown).mapInArrow(inputs, "known int, words binary").toPandas()
-    words = [np.frombuffer(w, np.int16) for w in rows["words"]]
+    words = [np.frombuffer(w, np.int32) for w in rows["words"]]
     model = spark.sparkContext.broadcast(ToxicityModel(
-        chosen, [w for w, k in zip(words, rows["known"]) if k], [w for w, k in zip(words, rows["known"]) if not k], prior
+        chosen, [w for w, k in zip(words, rows["known"]) if k], [w for w, k in zip(words, rows["known"]) if not k], prior, RESTRAINT / toxic[chosen]
     ))
 
     @F.arrow_udf("double")
