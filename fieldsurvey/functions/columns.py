@@ -37,6 +37,11 @@ def lowercase_codes(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: F.lower(F.col(c)) for c in cols})
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without the white space around it (spaces, tabs, line breaks)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def strip_line_breaks(c: Column) -> Column:
     """Each CRLF, CR or LF becomes one space; the replacement character goes."""
     return F.regexp_replace(F.regexp_replace(c, r"\r\n|\r|\n", " "), "�", "")

@@ -200,14 +200,17 @@ def subcore_ids(expanded: DataFrame, pos_col: str = "_pos") -> DataFrame:
     ).drop("_i", pos_col)
 
 
+def subcored(collection_visit: DataFrame) -> DataFrame:
+    """Sediment cores with ``subcores_taken`` exactly ``yes``."""
+    return collection_visit.where((F.col("collection_type") == "sed_sample") & (F.col("subcores_taken") == "yes"))
+
+
 def subcores(collection_visit: DataFrame) -> DataFrame:
-    """One row per subcore of sediment cores with ``subcores_taken`` exactly ``yes``, and its copy number ``_pos``.
+    """One row per subcore of :func:`subcored` cores, and its copy number ``_pos``.
 
     ``sample_global_id`` is the core's id, to count subcores without numbering them.
     """
-    cores = collection_visit.where(
-        (F.col("collection_type") == "sed_sample") & (F.col("subcores_taken") == "yes")
-    ).withColumn("sample_global_id", F.col("collection_global_id"))
+    cores = subcored(collection_visit).withColumn("sample_global_id", F.col("collection_global_id"))
     return repeat_rows(cores.select(*schemas.SUBCORE_JOIN), "number_subcores")
 
 

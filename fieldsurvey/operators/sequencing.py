@@ -6,11 +6,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fieldsurvey.functions import columns as X
-from fieldsurvey.operators.curate import CuratedTables, clean_filter_join
+from fieldsurvey.operators.curate import CuratedTables, clean_filter_join, drop_all_blank
+from fieldsurvey.operators.profiles import water_sample_conditions
 from fieldsurvey.operators.taxa import melt_taxa, sample_columns
 from fieldsurvey.runtime import bounded_broadcast
 
@@ -44,6 +45,30 @@ def taxon_occurrences(matrix: DataFrame, samples: DataFrame, curated: CuratedTab
     )
 
 
+def taxon_conditions(matrix: DataFrame, samples: DataFrame, curated: CuratedTables) -> DataFrame:
+    """Range and mean of the water conditions in which each taxon was found.
+
+    Only field samples of filtered water with known conditions count.  In the
+    mean a sample weighs as much as the taxon's share of its reads, so deeply
+    sequenced samples don't outweigh others.
+    """
+    field = bounded_broadcast(
+        X.blank_to_null(samples).where("control_type is null and filter_global_id is not null").select("sample_id", "filter_global_id")
+    )
+    waters = drop_all_blank(curated.normalize_filter, ["filter_type", "filter_label"]).join(field, "filter_global_id").select(
+        "sample_id", F.col("filter_ParentGlobalID").alias("collection_global_id")
+    )
+    sampled = curated.survey_collection_join.join(waters, "collection_global_id", "left_semi")
+    values = waters.join(water_sample_conditions(sampled, curated.survey_envmeas_join), "collection_global_id")
+    reads = melt_taxa(matrix).where("num_reads > 0").join(field, "sample_id", "left_semi").groupBy("sample_id", "Taxon").agg(F.sum("num_reads").alias("reads"))
+    share = F.col("reads") / F.sum("reads").over(Window.partitionBy("sample_id"))
+    found = reads.withColumn("share", share).join(values.select("sample_id", "variable", "value"), "sample_id")
+    return found.groupBy("Taxon", "variable").agg(
+        F.count(F.lit(1)).alias("n_samples"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+        (F.sum(F.col("share") * F.col("value")) / F.sum("share")).alias("weighted_mean"),
+    )
+
+
 def control_samples(samples: DataFrame, curated: CuratedTables) -> DataFrame:
     """``sample_id`` of laboratory controls and of samples whose water or core was a control."""
     named = X.blank_to_null(samples)

@@ -25,10 +25,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsurvey import runtime, schemas
-from fieldsurvey.operators import curate, taxa
+from fieldsurvey.operators import barcodes, cohorts, curate, taxa
 from fieldsurvey.sources import snapshots
 from fieldsurvey.sources.archives import parse_archives
-from fieldsurvey.sources.tables import read_csv, read_layers, read_table, write_csv
+from fieldsurvey.sources.tables import LandedLayers, read_csv, read_layers, read_table, write_csv
 
 #: Folder under a target that keeps replaced tables, by run.
 REPLACED = "_replaced"
@@ -201,6 +201,26 @@ def curate_latest_exports(spark: SparkSession, data_dir: str, target: str | None
     return reduce(DataFrame.unionByName, counts)
 
 
+def sample_barcodes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the barcode register of filters and subcores under ``target`` and return it.
+
+    Cores whose barcodes can't be told have no rows; the table
+    ``unusable_cores`` beside the register lists them with the reason.
+    """
+    out = target or runtime.work_dir(spark, "barcodes")
+    tables = curate.CuratedTables(LandedLayers(spark, data_dir), settle_ties=False)
+    made = {
+        "sample_barcodes": lambda: barcodes.barcode_register(cohorts.analysis_view(tables.clean_filter_join, "filter"), tables.collection_visit),
+        "unusable_cores": lambda: barcodes.unusable_cores(tables.collection_visit),
+    }
+
+    def write_all(folder: str) -> list[str]:
+        _write_all({name: (lambda n=name: made[n]().write.parquet(f"{folder}/{n}")) for name in made})
+        return list(made)
+
+    return spark.read.parquet(replace_tables(spark, out, write_all)["sample_barcodes"])
+
+
 # ---------------------------------------------------------------------------
 # Restartable curation: versioned tables with commit markers
 # ---------------------------------------------------------------------------

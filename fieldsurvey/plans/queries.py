@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldsurvey import schemas
-from fieldsurvey.operators import cohorts, counts, coverage, distributions, profiles, sequencing, taxa
+from fieldsurvey.operators import cohorts, conflicts, counts, coverage, distributions, profiles, sequencing, taxa
 from fieldsurvey.operators.curate import NORMALIZED_TABLES, CuratedTables, version_order
 from fieldsurvey.plans.jobs import store_layers
 from fieldsurvey.runtime import remove_made, work_dir
@@ -528,3 +528,23 @@ def variants_in_controls(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_dissimilarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much every two sequenced samples differ."""
     return sequencing.sample_dissimilarity(_taxa(spark, data_dir))
+
+
+def taxon_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water conditions in which each taxon was found."""
+    return sequencing.taxon_conditions(_taxa(spark, data_dir), read_table(spark, data_dir, "sequenced_sample"), curated(spark, data_dir))
+
+
+def taxon_level_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composition of every sample at each taxonomic level."""
+    return taxa.level_reads(_taxa(spark, data_dir))
+
+
+def sample_diversity(spark: SparkSession, data_dir: str, depth: int = 1000) -> DataFrame:
+    """Diversity of every sequenced sample, comparable between samples of different depth."""
+    return taxa.sample_diversity(_taxa(spark, data_dir), depth)
+
+
+def record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without a parent, and form answers that contradict the records below them."""
+    return conflicts.record_conflicts(curated(spark, data_dir))

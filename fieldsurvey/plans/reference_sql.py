@@ -607,3 +607,64 @@ SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, COALESCE(n, 0) AS n_sha
 FROM k a JOIN k b ON a.sample_id < b.sample_id LEFT JOIN (
   SELECT x.sample_id AS one, y.sample_id AS two, count(*) AS n, sum(least(x.part, y.part)) AS common
   FROM p x JOIN p y USING (ASV_ID) WHERE x.sample_id < y.sample_id GROUP BY ALL) ON one = a.sample_id AND two = b.sample_id"""
+
+TAXON_CONDITIONS_SQL = f"""
+WITH conditions AS ({WATER_SAMPLE_CONDITIONS_SQL}), filters AS ({_with("SELECT filter_global_id, collection_global_id FROM filt_j")}),
+     parts AS (SELECT sample_id, Taxon, sum(reads) / any_value(total) AS part
+               FROM (SELECT *, sum(reads) OVER (PARTITION BY sample_id) AS total FROM {_READS}) GROUP BY sample_id, Taxon)
+SELECT Taxon, variable, count(*) AS n_samples, min(value) AS min_value, max(value) AS max_value, sum(part * value) / sum(part) AS weighted_mean
+FROM parts JOIN sequenced_sample s USING (sample_id) JOIN filters USING (filter_global_id) JOIN conditions USING (collection_global_id)
+WHERE NULLIF(s.control_type, '') IS NULL GROUP BY ALL"""
+
+_RANKS = r"list_transform(string_split(Taxon, ';'), lambda r: regexp_replace(r, '^\s+|\s+$', '', 'g'))"
+TAXON_LEVEL_READS_SQL = f"""
+WITH ranks AS (SELECT ASV_ID, sample_id, reads, {_RANKS} AS named FROM {_READS}),
+     known AS (SELECT * REPLACE (CASE WHEN named[1] = '' THEN ['Unassigned'] WHEN list_contains(named, '') THEN named[:list_position(named, '') - 1] ELSE named END AS named) FROM ranks),
+     spread AS (SELECT *, CAST(unnest(range(1, len(named) + 1)) AS INTEGER) AS level FROM known),
+     totals AS (SELECT sample_id, sum(reads) AS total FROM ranks GROUP BY sample_id)
+SELECT sample_id, array_to_string(named[:level], ';') AS lineage, level, count(DISTINCT ASV_ID) AS n_variants,
+       CAST(sum(reads) AS BIGINT) AS n_reads, 100.0 * sum(reads) / any_value(total) AS perc
+FROM spread JOIN totals USING (sample_id) GROUP BY ALL"""
+
+SAMPLE_DIVERSITY_SQL = f"""
+WITH totals AS (SELECT sample_id, CAST(sum(reads) AS BIGINT) AS n FROM {_READS} GROUP BY sample_id)
+SELECT sample_id, n AS n_reads, count(*) AS n_variants, -sum(reads / n * ln(reads / n)) AS shannon, 1 - sum(power(reads / n, 2)) AS simpson,
+       CASE WHEN n >= 1000 THEN sum(1 - list_product(list_transform(range(1000), lambda i: greatest(n - reads - i, 0) / (n - i)))) END AS rarefied_variants
+FROM {_READS} JOIN totals USING (sample_id) GROUP BY sample_id, n"""
+
+_BARCODE = lambda c: rf"NULLIF(upper(regexp_replace({c}, '^\s+|\s+$', '', 'g')), '')"
+SAMPLE_BARCODES_SQL = _with(f"""
+SELECT *, count(*) OVER (PARTITION BY barcode) AS n_sources FROM (
+  SELECT {_BARCODE('filter_barcode')} AS barcode, 'filter' AS sample_kind, gid AS source_global_id, site_id, survey_date FROM fv
+  UNION ALL
+  SELECT stem || lpad(CAST(first + unnest(range(number_subcores)) AS VARCHAR), width, '0'), 'subcore', collection_global_id, site_id, survey_date FROM (
+    SELECT *, regexp_replace(lo, '[0-9]+$', '') AS stem, CAST(length(regexp_extract(lo, '[0-9]+$')) AS INTEGER) AS width,
+           TRY_CAST(regexp_extract(lo, '[0-9]+$') AS HUGEINT) AS first, TRY_CAST(regexp_extract(hi, '[0-9]+$') AS HUGEINT) AS last
+    FROM (SELECT *, {_BARCODE('min_subcore_barcode')} AS lo, {_BARCODE('max_subcore_barcode')} AS hi
+          FROM coll_all WHERE collection_type = 'sed_sample' AND subcores_taken = 'yes' AND number_subcores > 0))
+  WHERE stem = regexp_replace(hi, '[0-9]+$', '') AND length(lo) = length(hi) AND last - first + 1 = number_subcores
+) WHERE barcode IS NOT NULL""")
+
+_CHILDREN = {
+    "crew": ("nc", "crew_ParentGlobalID", "ns", "survey_global_id"), "envmeas": ("ne", "envmeas_ParentGlobalID", "ns", "survey_global_id"),
+    "collection": ("ncol", "collection_ParentGlobalID", "ns", "survey_global_id"), "filter": ("nf", "filter_ParentGlobalID", "ncol", "collection_global_id"),
+}
+_NO_PARENT = " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, {layer}_global_id AS global_id, 'no_parent' AS problem, NULL AS survey_global_id FROM {rows} c "
+    f"WHERE NOT EXISTS (SELECT 1 FROM {parents} p WHERE p.{key} = c.{parent})" for layer, (rows, parent, parents, key) in _CHILDREN.items()
+)
+_READING = "survey_global_id IN (SELECT envmeas_ParentGlobalID FROM ne WHERE envmeas_ParentGlobalID IS NOT NULL)"
+_FILTERED = "collection_global_id IN (SELECT filter_ParentGlobalID FROM nf WHERE filter_ParentGlobalID IS NOT NULL)"
+_CONTRADICTIONS = {
+    "readings_missing": ("survey", f"lower(measurements_taken) = 'yes' AND NOT {_READING}"),
+    "readings_unexpected": ("survey", f"lower(measurements_taken) = 'no' AND {_READING}"),
+    "filters_missing": ("collection", f"lower(was_filtered) = 'yes' AND NOT {_FILTERED}"),
+    "filters_unexpected": ("collection", f"lower(was_filtered) = 'no' AND {_FILTERED}"),
+    "subcores_missing": ("collection", "lower(subcores_taken) = 'yes' AND COALESCE(number_subcores, 0) < 1"),
+    "subcores_unexpected": ("collection", "lower(subcores_taken) = 'no' AND number_subcores > 0"),
+}
+RECORD_CONFLICTS_SQL = _with(_NO_PARENT + "".join(
+    f" UNION ALL SELECT '{layer}', {layer}_global_id, '{problem}', survey_global_id FROM "
+    f"{'ns' if layer == 'survey' else 'ncol LEFT JOIN ns ON collection_ParentGlobalID = survey_global_id'} WHERE {test}"
+    for problem, (layer, test) in _CONTRADICTIONS.items()
+))

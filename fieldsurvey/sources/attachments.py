@@ -10,9 +10,9 @@ Only digests and names are shuffled (to find clashing names); the blobs are
 written by the tasks that read them.  Several rows may write the same file
 with the same bytes: each write goes to a private temporary name in the
 target folder and is renamed into place, so a retried or duplicated task
-leaves one whole file.  The target must be a folder that the executors can
-write through the local file system (a local disk in tests, a shared mount
-on a cluster).
+leaves one whole file.  The target is a local or mounted folder or one that
+Arrow's file systems open by its address (``hdfs://``, ``s3://``, ``gs://``,
+``abfs://``); executors need the credentials or client library for it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,29 +70,35 @@ def with_file_names(attachments: DataFrame, name_col: str = "att_name", blob_col
     ).drop("_base", "_clash")
 
 
-def _digest(path: str) -> str:
+def _digest(files: fs.FileSystem, path: str) -> str:
     h = hashlib.sha256()
-    with open(path, "rb") as fh:
-        for chunk in iter(lambda: fh.read(1 << 20), b""):
+    with files.open_input_stream(path) as stream:
+        while chunk := stream.read(1 << 20):
             h.update(chunk)
     return h.hexdigest()
 
 
+def write_file(files: fs.FileSystem, folder: str, name: str, data: bytes, digest: str) -> None:
+    """Write a whole file into a folder, unless it is there with this digest."""
+    if name in _NOT_FILE_NAMES or "/" in name or "\\" in name:
+        raise ValueError(f"file name {name!r} leaves the target folder")
+    final = f"{folder}/{name}"
+    there = files.get_file_info(final)
+    if there.type == fs.FileType.File and there.size == len(data) and _digest(files, final) == digest:
+        return
+    temp = f"{folder}/.{name}.{uuid.uuid4().hex}.part"
+    with files.open_output_stream(temp) as stream:
+        stream.write(data)
+    files.move(temp, final)
+
+
 def _writer(target: str):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(target, exist_ok=True)
+        files, folder = fs.FileSystem.from_uri(target)
+        files.create_dir(folder, recursive=True)
         for batch in batches:
-            rows = zip(batch["file_name"], batch["data"], batch["n_bytes"], batch["sha256"])
-            for name, data, n, digest in rows:
-                final = os.path.join(target, name)
-                if os.path.dirname(os.path.abspath(final)) != os.path.abspath(target):
-                    raise ValueError(f"file name {name!r} leaves the target folder")
-                if os.path.exists(final) and os.path.getsize(final) == n and _digest(final) == digest:
-                    continue
-                temp = os.path.join(target, f".{name}.{uuid.uuid4().hex}.part")
-                with open(temp, "wb") as fh:
-                    fh.write(bytes(data))
-                os.replace(temp, final)
+            for name, data, digest in zip(batch["file_name"], batch["data"], batch["sha256"]):
+                write_file(files, folder.rstrip("/"), name, bytes(data), digest)
             yield batch.drop(columns=["data"])
 
     return write
@@ -119,13 +126,14 @@ def export_attachments(spark: SparkSession, data_dir: str, target: str | None =
     run = work_dir(spark, "attachments")
     folder = target or f"{run}/files"
     attachments = read_table(spark, data_dir, schemas.ATTACHMENT_TABLE)
-    return export_attachment_files(attachments, _local_path(folder), f"{run}/manifest")
+    return export_attachment_files(attachments, _address(folder), f"{run}/manifest")
 
 
-def _local_path(path: str) -> str:
-    """A folder path the executors can open with the local file system."""
+def _address(path: str) -> str:
+    """A folder's address as Arrow's file systems take it, from the forms that Spark takes."""
     if path.startswith("file:"):
         return "/" + path[len("file:"):].lstrip("/")
-    if "://" in path:
-        raise ValueError(f"attachments are written through a mounted folder, not {path!r}")
-    return path
+    for spark_scheme, scheme in {"s3a://": "s3://", "s3n://": "s3://"}.items():
+        if path.startswith(spark_scheme):
+            return scheme + path[len(spark_scheme):]
+    return path if "://" in path else os.path.abspath(path)

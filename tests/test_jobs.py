@@ -216,3 +216,20 @@ def test_export_attachments(spark, scratch):
     for m in manifest.values():
         with open(os.path.join(target, m["file_name"]), "rb") as fh:
             assert hashlib.sha256(fh.read()).hexdigest() == m["sha256"]
+
+
+def test_attachments_on_other_file_systems(scratch):
+    from pyarrow import fs
+
+    os.mkdir(f"{scratch}/bucket")
+    files = fs.SubTreeFileSystem(scratch, fs.LocalFileSystem())
+    for data in (b"one", b"one", b"other"):
+        attachments.write_file(files, "bucket", "a.jpg", data, hashlib.sha256(data).hexdigest())
+        with files.open_input_stream("bucket/a.jpg") as stream:
+            assert stream.read() == data
+    assert os.listdir(f"{scratch}/bucket") == ["a.jpg"]
+    with pytest.raises(ValueError, match="leaves the target"):
+        attachments.write_file(files, "bucket", "../a.jpg", b"", "")
+    assert attachments._address("s3a://photos/2021") == "s3://photos/2021"
+    assert attachments._address("file:///mnt/photos") == "/mnt/photos"
+    assert attachments._address("hdfs://name/photos") == "hdfs://name/photos"
