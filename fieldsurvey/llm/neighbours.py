@@ -3,11 +3,14 @@
 A neighbour graph of a sample of the vectors is cut into parts of equal size
 with few links between them.  A small network learns which parts the
 neighbours of a vector lie in.  It sends every vector to its likeliest part
-and every query to several, where distances are computed exactly.
+and every query to several, where distances are computed exactly.  Parts that
+hold more vectors than one task compares are cut again in the same way, by
+networks of their own, so parts stay small however large the table is.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,9 +20,10 @@ from pyspark.sql import functions as F
 
 from fieldsurvey.llm.network import TwoLayerNetwork, softmax
 from fieldsurvey.llm.work_tables import WorkTables
+from fieldsurvey.runtime import bounded_broadcast
 
-#: Vectors that the partitions are learnt from at most.
-SAMPLE = 8_000
+#: Vectors that one network is learnt from at most, and halvings that it learns at most.
+SAMPLE, HALVINGS = 8_000, 6
 #: Vectors per part that are aimed at, and vectors that one task compares at once.
 PART, COMPARED = 1_000, 8_192
 
@@ -77,6 +81,53 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
+def part_network(points: np.ndarray, total: int, aim: int, halvings: int) -> TwoLayerNetwork | None:
+    """A network that tells the part of a vector, for parts of about ``aim`` of the ``total`` vectors.
+
+    None if one part is enough or there are too few different points to learn from.
+    """
+    points = np.unique(points, axis=0)
+    points = points[np.random.default_rng(0).permutation(len(points))]
+    levels = min(halvings, int(np.log2(max(total / aim, 1))), int(np.log2(max(len(points) / 64, 1))))
+    if not levels:
+        return None
+    graph = _graph(points)
+    near = balanced_parts(points, graph, levels)[np.column_stack([np.arange(len(points)), graph])]
+    return TwoLayerNetwork(points, np.stack([(near == p).mean(1) for p in range(1 << levels)], 1), hidden=64, epochs=30)
+
+
+def _likeliest(network: TwoLayerNetwork | None, vectors: np.ndarray, certainty: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row and part of each visit: the likeliest parts of every vector until they reach ``certainty``."""
+    odds = softmax(network.logits(vectors)) if network and len(vectors) else np.ones((len(vectors), 1))
+    best = np.argsort(-odds, axis=1, kind="stable")
+    sure = np.cumsum(np.take_along_axis(odds, best, 1), axis=1)
+    visits = np.minimum((sure < certainty).sum(1) + 1, odds.shape[1])
+    chosen = np.arange(odds.shape[1]) < visits[:, None]
+    return np.nonzero(chosen)[0], best[chosen]
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Per part the number of blocks of rows that tasks take one at a time."""
+    return rows.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / COMPARED).cast("int").alias("blocks"))
+
+
+def _below(rows: DataFrame, networks: DataFrame, certainty: float, ways: int) -> DataFrame:
+    """Rows of parts that have a network, sent on to the parts below; the others as they are."""
+    divided = networks.select("part")
+    blocks = _blocks(rows.join(divided, "part", "left_semi"))
+    dealt = rows.join(bounded_broadcast(blocks), "part").withColumn("block", F.expr("cast(pmod(xxhash64(id, vector), blocks) as int)"))
+    told = networks.join(blocks, "part").select("part", F.explode(F.expr("sequence(0, blocks - 1)")).alias("block"), "network")
+
+    def send(key: tuple, own: pa.Table, network: pa.Table) -> pa.Table:
+        own = own.select(["id", "vector"]).combine_chunks()
+        vectors = _matrix(own["vector"].combine_chunks()) if own.num_rows else np.empty((0, 1))
+        row, part = _likeliest(pickle.loads(network["network"][0].as_py()), vectors, certainty)
+        return own.take(pa.array(row)).append_column("part", pa.array(key[0].as_py() * ways + part))
+
+    sent = dealt.select("id", "vector", "part", "block").groupBy("part", "block").cogroup(told.groupBy("part", "block"))
+    return rows.join(divided, "part", "left_anti").select("id", "vector", "part").union(sent.applyInArrow(send, "id long, vector array<double>, part long"))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, certainty: float = 0.98) -> DataFrame:
     """The ``k`` nearest vectors found for every query: ``query_id``, ``rank``, ``id``, ``score``.
 
@@ -87,7 +138,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cert
     take no part; of rows that repeat an id the nearest one counts.  Without
     any usable vector there are no rows.
 
-    The partitions are learnt from a sample of bounded size; all vectors are
+    Each network is learnt from a sample of bounded size; all vectors are
     searched.  A query visits its likeliest parts until they hold ``certainty``
     of its expected neighbours.
     A part that holds many vectors, such as copies of one, is compared in
@@ -101,39 +152,39 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cert
     tables = WorkTables(spark, "neighbours")
     drawn = vectors.dropDuplicates(["vector"]) if total <= SAMPLE else vectors
     rows = drawn.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    points = np.unique(np.array(rows["vector"].tolist(), np.float64).reshape(len(rows), -1), axis=0)
-    points = points[np.random.default_rng(0).permutation(len(points))]
-    levels = max(0, min(int(np.log2(max(total, 1) / PART)), int(np.log2(max(len(points), 1) / 64))))
-    parts, network = 1 << levels, None
-    if levels:
-        graph = _graph(points)
-        near = balanced_parts(points, graph, levels)[np.column_stack([np.arange(len(points)), graph])]
-        targets = np.stack([(near == p).mean(1) for p in range(parts)], 1)
-        network = TwoLayerNetwork(points, targets, hidden=64, epochs=30)
-    sent = spark.sparkContext.broadcast(network)
-
-    def routed(certainty: float):
+    points = np.array(rows["vector"].tolist(), np.float64).reshape(len(rows), -1)
+    aim, halvings = PART, HALVINGS
+    top, ways = spark.sparkContext.broadcast(part_network(points, total, aim, halvings)), 1 << halvings
+
+    def routed(rows: DataFrame, certainty: float) -> DataFrame:
         def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                odds = np.ones((batch.num_rows, 1))
-                if sent.value and batch.num_rows:
-                    odds = softmax(sent.value.logits(_matrix(batch.column("vector"))))
-                best = np.argsort(-odds, axis=1, kind="stable").astype(np.int32)
-                sure = np.cumsum(np.take_along_axis(odds, best, 1), axis=1)
-                visits = np.minimum((sure < certainty).sum(1) + 1, odds.shape[1])
-                chosen = [row[:n] for row, n in zip(best, visits)]
-                yield batch.append_column("parts", pa.array(chosen, pa.list_(pa.int32())))
-
-        return route
-
-    schema = "id long, vector array<double>, parts array<int>"
-    stored = tables.keep(vectors.mapInArrow(routed(0.0), schema).select("id", "vector", F.col("parts")[0].alias("part")))
-    held = {row["part"]: row["count"] for row in stored.groupBy("part").count().collect()}
-    blocks = F.array(*[F.lit(-(-held.get(p, 0) // COMPARED)) for p in range(parts)])[F.col("part")]
-    block = F.pmod(F.xxhash64("id", "vector"), blocks).cast("int")
-    placed = stored.withColumn("block", block)
-    asked = queries.mapInArrow(routed(certainty), schema).select("id", "vector", F.explode("parts").alias("part"))
-    asked = asked.where(blocks > 0).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+                if batch.num_rows:
+                    row, part = _likeliest(top.value, _matrix(batch.column("vector")), certainty)
+                    yield batch.take(pa.array(row)).append_column("part", pa.array(ways + part))
+
+        return rows.mapInArrow(route, "id long, vector array<double>, part long")
+
+    def learn(key: tuple, drawn: pa.Table) -> pa.Table:
+        network = part_network(_matrix(drawn["vector"].combine_chunks()), drawn["held"][0].as_py(), aim, halvings)
+        kept = [pickle.dumps(network)] if network else []
+        return pa.table({"part": pa.array([key[0].as_py()] * len(kept), pa.int64()), "network": pa.array(kept, pa.binary())})
+
+    stored, asked = tables.keep(routed(vectors, 0.0)), routed(queries, certainty)
+    # A part's number is its parent's times ``ways`` plus its own, so each depth has a range of numbers.
+    first = ways
+    while first < 1 << 56:
+        large = stored.where(F.col("part") >= first).groupBy("part").agg(F.count(F.lit(1)).alias("held")).where(F.col("held") > COMPARED)
+        if large.isEmpty():
+            break
+        draw = Window.partitionBy("part").orderBy(F.xxhash64("id"), "id")
+        sample = stored.join(bounded_broadcast(large), "part").withColumn("drawn", F.row_number().over(draw)).where(F.col("drawn") <= SAMPLE)
+        networks = tables.keep(sample.select("part", "vector", "held").groupBy("part").applyInArrow(learn, "part long, network binary"))
+        stored, asked = tables.keep(_below(stored, networks, 0.0, ways)), tables.keep(_below(asked, networks, certainty, ways))
+        first *= ways
+    blocks = bounded_broadcast(_blocks(stored))
+    placed = stored.join(blocks, "part").withColumn("block", F.expr("cast(pmod(xxhash64(id, vector), blocks) as int)")).drop("blocks")
+    asked = asked.join(blocks, "part").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).drop("blocks")
 
     def compare(key: tuple, theirs: pa.Table, ours: pa.Table) -> pa.Table:
         out = {"query_id": [], "id": [], "score": []}
