@@ -31,8 +31,8 @@ PART, COMPARED = 1_000, 8_192
 def _graph(points: np.ndarray, k: int = 10) -> np.ndarray:
     """The ``k`` nearest other points of every point."""
     out, norms = [], (points ** 2).sum(1)
-    for lo in range(0, len(points), 1024):
-        far = norms - 2 * points[lo:lo + 1024] @ points.T
+    for lo in range(0, len(points), 256):
+        far = norms - 2 * points[lo:lo + 256] @ points.T
         far[np.arange(len(far)), np.arange(lo, lo + len(far))] = np.inf
         out.append(np.argpartition(far, k, axis=1)[:, :k])
     return np.concatenate(out)
@@ -151,8 +151,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, cert
         return spark.createDataFrame([], "query_id long, rank int, id long, score double")
     tables = WorkTables(spark, "neighbours")
     drawn = vectors.dropDuplicates(["vector"]) if total <= SAMPLE else vectors
-    rows = drawn.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toPandas()
-    points = np.array(rows["vector"].tolist(), np.float64).reshape(len(rows), -1)
+    points = _matrix(drawn.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()["vector"].combine_chunks())
     aim, halvings = PART, HALVINGS
     top, ways = spark.sparkContext.broadcast(part_network(points, total, aim, halvings)), 1 << halvings
 
