@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldsurvey import schemas
-from fieldsurvey.runtime import ship_library, work_dir
+from fieldsurvey.runtime import is_folder, ship_library, work_dir
 from fieldsurvey.sources.archives import SUMMARY_COLUMNS, land_layer, parse_archives, summarise
 from fieldsurvey.sources.tables import table_path
 
@@ -86,13 +86,15 @@ def stream_archive_ingest(
 
     Without ``checkpoint`` a fresh folder on shared storage is used, so each
     call is a clean run; passing the same ``checkpoint`` and ``target`` again
-    resumes and never counts an archive twice.
+    resumes and never counts an archive twice.  The table may be one file or
+    a folder of files, of which a batch takes as many as the session runs tasks.
     """
     out = target or work_dir(spark, "archive-stream")
     progress = checkpoint or f"{out}/_checkpoint"
-    query = start_archive_stream(
-        spark, data_dir, out, progress, pattern=table_path("", schemas.ARCHIVE_TABLE).lstrip("/")
-    )
+    table = table_path(data_dir, schemas.ARCHIVE_TABLE)
+    source, pattern = (table, "*") if is_folder(spark, table) else (data_dir, table.rsplit("/", 1)[1])
+    batch_files = max(spark.sparkContext.defaultParallelism, 1)
+    query = start_archive_stream(spark, source, out, progress, files_per_trigger=batch_files, pattern=pattern)
     query.awaitTermination()
     return read_stream_summary(spark, out)
 

@@ -10,6 +10,7 @@ import zipfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from fieldsurvey import schemas
 from fieldsurvey.plans import jobs
@@ -189,6 +190,15 @@ def test_stream_restart_does_not_recount(spark, small_dir, scratch):
     assert archive_stream.read_stream_summary(spark, target).count() == first
 
 
+def test_stream_takes_a_table_of_several_files(spark, small_dir, scratch):
+    table = spark.read.parquet(table_path(small_dir, "export_archive"))
+    copies = table.withColumn("archive_name", F.concat(F.lit("again_"), "archive_name"))
+    table.unionByName(copies).repartition(3).write.parquet(table_path(scratch, "export_archive"))
+    got = archive_stream.stream_archive_ingest(spark, scratch, f"{scratch}/stream")
+    want = archives.ingest_export_archives(spark, scratch, f"{scratch}/batch")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_export_attachments(spark, scratch):
     # Made-up photo bytes and names, for the test only.
     rows = [
