@@ -52,22 +52,30 @@ def depth_profile(envmeas_join: DataFrame, variables: Sequence[str] = PROFILE_VA
 def water_sample_conditions(collection_join: DataFrame, envmeas_join: DataFrame, variables: Sequence[str] = PROFILE_VARIABLES) -> DataFrame:
     """Per water sample and variable the median of the visit's values nearest to the sample's depth.
 
-    The sentinel -999 is no value.  The readings of a visit are first counted
-    per depth and value, which bounds what a sample is compared with.
+    The sentinel -999 is no value.  A sample is compared with the depths of its
+    visit, which a row each lists with the variables that have values there.
+    Only readings of the depths found get a row for every variable.
     """
     samples = collection_join.where(
         "collection_type = 'water_sample' and survey_global_id is not null and water_depth is not null"
     ).select("collection_global_id", "survey_global_id", "water_depth")
-    levels = long_readings(envmeas_join, variables).where("value <> -999").groupBy(
-        "survey_global_id", "variable", "envmeas_depth"
-    ).agg(F.count(F.lit(1)).alias("held"))
+    readings = envmeas_join.where("survey_global_id is not null and envmeas_depth is not null").select(
+        "survey_global_id", "envmeas_depth", *[F.nullif(F.col(v).cast("double"), F.lit(-999.0)).alias(v) for v in variables]
+    )
+    depths = readings.groupBy("survey_global_id", "envmeas_depth").agg(*[(F.count(v) > 0).alias(f"has_{v}") for v in variables])
     gap = F.round(F.abs(F.col("envmeas_depth") - F.col("water_depth")), 2)
-    places = samples.select("survey_global_id", "water_depth").distinct().join(levels, "survey_global_id").withColumn("depth_gap", gap)
-    place = ["survey_global_id", "water_depth", "variable"]
-    nearest = places.groupBy(*place).agg(F.min("depth_gap").alias("depth_gap"))
-    chosen = places.join(nearest, [*place, "depth_gap"]).select(*place, "depth_gap", "envmeas_depth")
-    values = long_readings(envmeas_join, variables).where("value <> -999").join(chosen, ["survey_global_id", "variable", "envmeas_depth"])
-    medians = lower_medians(values, [*place, "depth_gap"])
+    places = samples.select("survey_global_id", "water_depth").distinct().join(depths, "survey_global_id").withColumn("depth_gap", gap)
+    place = Window.partitionBy("survey_global_id", "water_depth")
+    nearest = {v: F.min(F.when(F.col(f"has_{v}"), F.col("depth_gap"))).over(place) for v in variables}
+    chosen = places.select(
+        "survey_global_id", "water_depth", "envmeas_depth", "depth_gap",
+        *[(F.col(f"has_{v}") & (F.col("depth_gap") == least)).alias(f"near_{v}") for v, least in nearest.items()],
+    ).where(" or ".join(f"near_{v}" for v in variables))
+    keys = ["survey_global_id", "water_depth", "depth_gap"]
+    values = readings.join(chosen, ["survey_global_id", "envmeas_depth"]).select(
+        *keys, *[F.when(F.col(f"near_{v}"), F.col(v)).alias(v) for v in variables]
+    ).unpivot(keys, list(variables), "variable", "value").where("value is not null")
+    medians = lower_medians(values, [*keys, "variable"])
     return samples.join(medians, ["survey_global_id", "water_depth"]).select(
         "collection_global_id", "variable", "water_depth", "depth_gap", F.col("n").alias("n_readings"), F.col("median").alias("value")
     )

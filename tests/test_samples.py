@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fieldsurvey.operators import barcodes, taxa
 from fieldsurvey.operators.conflicts import record_conflicts
 from fieldsurvey.operators.curate import from_normalized
+from fieldsurvey.operators.profiles import water_sample_conditions
 
 
 def matrix(spark, rows, samples):
@@ -93,3 +94,21 @@ def test_conflicting_records(spark):
         ("collection", "c3", "filters_missing", None), ("collection", "c2", "filters_unexpected", "v1"),
         ("collection", "c1", "subcores_missing", "v1"), ("collection", "c2", "subcores_unexpected", "v1"),
     }
+
+
+def test_conditions_nearest_to_a_sample(spark):
+    waters = spark.createDataFrame([
+        ("c1", "water_sample", "v1", 2.0), ("c2", "water_sample", "v1", 2.0), ("c3", "water_sample", "v1", 9.0),
+        ("c4", "sed_sample", "v1", 2.0), ("c5", "water_sample", None, 2.0), ("c6", "water_sample", "v2", None),
+    ], "collection_global_id string, collection_type string, survey_global_id string, water_depth double")
+    readings = spark.createDataFrame([
+        ("v1", "e1", 1.0, 10.0, None), ("v1", "e2", 3.0, 14.0, -999.0), ("v1", "e3", 3.0, 12.0, None),
+        ("v1", "e4", 8.0, -999.0, 30.0), ("v1", "e5", None, 99.0, 99.0), ("v2", "e6", 1.0, 1.0, 1.0), (None, "e7", 2.0, 5.0, 5.0),
+    ], "survey_global_id string, envmeas_global_id string, envmeas_depth double, water_temp double, salinity double")
+    found = water_sample_conditions(waters, readings, ["water_temp", "salinity"])
+    near = [("water_temp", 2.0, 1.0, 3, 12.0), ("salinity", 2.0, 6.0, 1, 30.0)]
+    deep = [("water_temp", 9.0, 6.0, 2, 12.0), ("salinity", 9.0, 1.0, 1, 30.0)]
+    want = [("c1", *r) for r in near] + [("c2", *r) for r in near] + [("c3", *r) for r in deep]
+    assert sorted(map(tuple, found.collect())) == sorted(want)
+    # Readings are spread into a row per variable once, for counts and ranks of the values at the depths found.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Expand [") <= 2
