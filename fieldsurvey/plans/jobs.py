@@ -73,13 +73,15 @@ def _write_all(writes: Mapping[str, Callable[[], None]]) -> None:
 
 
 def store_layers(spark: SparkSession, layers: Mapping[str, DataFrame], paths: Mapping[str, str]) -> curate.CuratedTables:
-    """Clean each layer once into ``paths``; the curated tables of these copies."""
-    built = curate.CuratedTables(layers)
-    _write_all({
-        name: (lambda n=name: built.table(n).write.mode("overwrite").parquet(paths[n]))
-        for name in curate.NORMALIZED_TABLES
+    """Clean each layer of ``paths`` once into its path; the curated tables of these copies.
+
+    Layers without a path are cleaned where they are used.
+    """
+    built = curate.CuratedTables(layers, find_repeated=True)
+    _write_all({name: (lambda n=name: built.table(n).write.mode("overwrite").parquet(paths[n])) for name in paths})
+    return curate.from_normalized({
+        name: spark.read.parquet(paths[name]) if name in paths else built.table(name) for name in curate.NORMALIZED_TABLES
     })
-    return curate.from_normalized({name: spark.read.parquet(paths[name]) for name in curate.NORMALIZED_TABLES})
 
 
 def _restore(spark: SparkSession, target: str, names: Iterable[str]) -> None:
@@ -117,22 +119,28 @@ def replace_tables(spark: SparkSession, target: str, write: Callable[[str], Iter
     return {name: f"{target}/{name}" for name in names}
 
 
+def _write_parquet(df: DataFrame, path: str) -> None:
+    df.write.parquet(path)
+
+
 def write_curated(
     spark: SparkSession, layers: Mapping[str, DataFrame], target: str, names: Iterable[str] = schemas.CURATED_TABLES,
-    write: Callable[[DataFrame, str], None] = lambda df, path: df.write.parquet(path),
+    write: Callable[[DataFrame, str], None] = _write_parquet,
 ) -> dict[str, str]:
     """Write curated tables under ``target``, replacing earlier ones; returns their paths by name.
 
-    The layers are cleaned once, into a scratch folder, and all tables start
-    from these copies, so a lost executor recomputes from there.  Independent
+    The layers are cleaned once, and all tables start from these copies, so a
+    lost executor recomputes from there.  Copies that are no results lie in a scratch folder.  Independent
     tables are written concurrently.
     """
     names = list(names)
     scratch = runtime.work_dir(spark, "normalized")
-    stored = store_layers(spark, layers, {name: f"{scratch}/{name}" for name in curate.NORMALIZED_TABLES})
+    done = [name for name in names if name in curate.NORMALIZED_TABLES and write is _write_parquet]
+    kept = curate.NORMALIZED_TABLES
 
     def write_all(folder: str) -> list[str]:
-        _write_all({name: (lambda n=name: write(stored.table(n), f"{folder}/{n}")) for name in names})
+        stored = store_layers(spark, layers, {name: f"{folder if name in done else scratch}/{name}" for name in kept})
+        _write_all({name: (lambda n=name: write(stored.table(n), f"{folder}/{n}")) for name in names if name not in done})
         return names
 
     paths = replace_tables(spark, target, write_all)

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldsurvey import schemas
+from fieldsurvey.operators import curate
 from fieldsurvey.plans import jobs
 from fieldsurvey.plans import queries as Q
 from fieldsurvey.sources import archives, attachments
@@ -38,6 +39,31 @@ def test_curate_export_writes_the_ten_tables(spark, small_dir, scratch):
     assert again == counts
 
 
+def test_only_repeated_keys_need_the_window(spark, monkeypatch):
+    layer = schemas.CREW
+    # Made-up crew records, for the test only: k1 was edited, k2 came twice, two have no key.
+    rows = [("k1", "2021-01-01 00:00:00", "Ann"), ("k1", "2021-01-02 00:00:00", "Anna"), ("k2", "2021-01-01 00:00:00", "Bo"),
+            ("k2", "2021-01-01 00:00:00", "Bo"), ("k3", "2021-01-01 00:00:00", ""), (None, "2021-01-01 00:00:00", "Cy"), ("", "2021-01-03 00:00:00", "Di")]
+    crew = spark.createDataFrame(rows, f"{layer.key} string, {layer.edit_col} string, crew_fname string")
+    want = [(None, "Di"), ("k1", "Anna"), ("k2", "Bo"), ("k3", None)]
+    for most in (curate.REPEATED_MAX_KEYS, 0):
+        monkeypatch.setattr(curate, "REPEATED_MAX_KEYS", most)
+        got = curate.current_versions(crew, layer, find_repeated=True).select(layer.key, "crew_fname").collect()
+        assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def _copied_layers(monkeypatch, run, target):
+    """Cleaned layers that a job writes outside its target."""
+    paths, store = {}, jobs.store_layers
+    monkeypatch.setattr(jobs, "store_layers", lambda spark, layers, to: paths.update(to) or store(spark, layers, to))
+    run(target)
+    return [name for name, path in paths.items() if not path.startswith(f"{target}/")]
+
+
+def test_curate_export_writes_each_layer_once(spark, small_dir, scratch, monkeypatch):
+    assert _copied_layers(monkeypatch, lambda to: jobs.curate_export(spark, small_dir, to), f"{scratch}/out") == []
+
+
 def test_curate_export_fails_on_a_bad_time_and_writes_nothing(spark, small_dir, scratch):
     raw = spark.read.parquet(table_path(small_dir, "site_visit"))
     # Made-up malformed time, for the test only.
