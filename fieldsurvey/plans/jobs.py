@@ -129,14 +129,15 @@ def write_curated(
 ) -> dict[str, str]:
     """Write curated tables under ``target``, replacing earlier ones; returns their paths by name.
 
-    The layers are cleaned once, and all tables start from these copies, so a
-    lost executor recomputes from there.  Copies that are no results lie in a scratch folder.  Independent
+    Layers that are written themselves, or that several tables need, are cleaned
+    once, and all tables start from these copies, so a lost executor recomputes
+    from there.  Copies that are no results lie in a scratch folder.  Independent
     tables are written concurrently.
     """
     names = list(names)
     scratch = runtime.work_dir(spark, "normalized")
     done = [name for name in names if name in curate.NORMALIZED_TABLES and write is _write_parquet]
-    kept = curate.NORMALIZED_TABLES
+    kept = [name for name in curate.NORMALIZED_TABLES if name in names or name in curate.SHARED_TABLES]
 
     def write_all(folder: str) -> list[str]:
         stored = store_layers(spark, layers, {name: f"{folder if name in done else scratch}/{name}" for name in kept})

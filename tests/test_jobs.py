@@ -64,6 +64,11 @@ def test_curate_export_writes_each_layer_once(spark, small_dir, scratch, monkeyp
     assert _copied_layers(monkeypatch, lambda to: jobs.curate_export(spark, small_dir, to), f"{scratch}/out") == []
 
 
+def test_publish_copies_only_what_several_tables_need(spark, small_dir, scratch, monkeypatch):
+    copied = _copied_layers(monkeypatch, lambda to: jobs.publish_curated(spark, small_dir, to), f"{scratch}/out")
+    assert copied == ["normalize_collection"]
+
+
 def test_curate_export_fails_on_a_bad_time_and_writes_nothing(spark, small_dir, scratch):
     raw = spark.read.parquet(table_path(small_dir, "site_visit"))
     # Made-up malformed time, for the test only.
