@@ -69,6 +69,14 @@ def test_publish_copies_only_what_several_tables_need(spark, small_dir, scratch,
     assert copied == ["normalize_collection"]
 
 
+def test_restartable_curation_shuffles_only_repeated_records(spark, small_dir, scratch, monkeypatch):
+    keys, find = [], curate.repeated_keys
+    monkeypatch.setattr(curate, "repeated_keys", lambda df, key: keys.append(key) or find(df, key))
+    for _ in range(2):  # the second run has nothing left to do
+        jobs.curate_restartable(spark, small_dir, f"{scratch}/restart")
+        assert keys == [layer.key for layer in schemas.LAYERS.values()]
+
+
 def test_curate_export_fails_on_a_bad_time_and_writes_nothing(spark, small_dir, scratch):
     raw = spark.read.parquet(table_path(small_dir, "site_visit"))
     # Made-up malformed time, for the test only.
