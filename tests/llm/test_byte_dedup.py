@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 
-from fieldsurvey.llm.byte_dedup import remove_repeated_bytes
+import numpy as np
+import pyarrow as pa
+
+from fieldsurvey.llm.byte_dedup import _anchors, remove_repeated_bytes
 
 
 def _expected(texts: list[str | None], width: int) -> list[tuple[list[tuple[int, int]], bytes]]:
@@ -54,3 +58,21 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     rows = spark.createDataFrame([(None, text), (None, text), (1, None)], "doc_id long, text string")
     assert sorted((r.n_bytes, len(r.kept)) for r in remove_repeated_bytes(rows).collect()) == [(0, 0), (len(text), 0), (len(text), 0)]
     assert remove_repeated_bytes(rows.limit(0)).count() == 0
+
+
+def test_search_costs_few_passes_over_the_text():
+    draw = random.Random(5)
+    texts = pa.array(["".join(draw.choices("abcdefgh \n", k=3200)) for _ in range(20)])
+    values = np.arange(64_000, dtype=np.uint64)
+
+    def seconds(work) -> float:
+        """Processor time of ten calls, the least of many tries."""
+        tries = []
+        for _ in range(40):
+            begun = time.process_time()
+            for _ in range(10):
+                work()
+            tries.append(time.process_time() - begun)
+        return min(tries)
+
+    assert seconds(lambda: _anchors(texts, 400, 216)) < 15 * seconds(lambda: np.cumsum(values))
